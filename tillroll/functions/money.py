@@ -18,8 +18,8 @@ def round_half_up_cents(amount: Column) -> Column:
 
     ``F.round`` rounds halves away from zero, which would give -0.13.
     """
-    cents = F.floor(amount * F.lit(100) + F.lit(Decimal("0.5")))
-    return (cents / F.lit(100)).cast(TOTAL_MONEY)
+    cents = F.floor(amount * F.lit(Decimal(100)) + F.lit(Decimal("0.5")))
+    return (cents / F.lit(Decimal(100))).cast(TOTAL_MONEY)
 
 
 def total_text(amount: Column) -> Column:

@@ -40,3 +40,15 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hadoop_path))
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it.
+
+    Later actions read the saved rows instead of rescanning the input, and a
+    lost executor costs a re-read of those rows, not a recomputation.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_folder(df.sparkSession) + "/rdd")
+    return df.checkpoint(eager=True)
