@@ -10,13 +10,26 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Shared CTE text that queries include as ``{records}``.
+FRAGMENTS = {"records": "landed_sales_records"}
+
+
+def _read(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
 def reference_sql(name: str, **params) -> str:
-    """The SQL of query ``name`` with its parameters filled in."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
-    return text.format(**params) if params else text
+    """The SQL of query ``name`` with its parameters and shared CTEs filled in."""
+    text = _read(name)
+    fill = dict(params)
+    for placeholder, fragment in FRAGMENTS.items():
+        if "{" + placeholder + "}" in text:
+            fill[placeholder] = _read(fragment).strip()
+    return text.format(**fill) if fill else text
 
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
+    fragments = set(FRAGMENTS.values())
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql"))
+                  if p.name.endswith(".sql") and p.name[:-4] not in fragments)

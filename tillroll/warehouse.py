@@ -175,3 +175,11 @@ def run_report_requests(spark: SparkSession, folder: str, out: str | None = None
     return _run_requests(spark, tables.report_requests(spark, folder),
                          tables.store_sales_rows(spark, folder), tables.store_rows(spark, folder),
                          out)
+
+
+def merge_store_day_totals(spark: SparkSession, folder: str, table: str | None = None,
+                           days_per_commit: int = 64) -> DataFrame:
+    """Store-by-day net profit table merged from the landed lines, one arrival day at a time."""
+    from tillroll.streaming.merge import merge_store_day_totals as merge
+    table = table or new_folder(spark, "store_day_totals")
+    return merge(spark, tables.store_sales_text(spark, folder), table, days_per_commit)
