@@ -183,3 +183,12 @@ def merge_store_day_totals(spark: SparkSession, folder: str, table: str | None =
     from tillroll.streaming.merge import merge_store_day_totals as merge
     table = table or new_folder(spark, "store_day_totals")
     return merge(spark, tables.store_sales_text(spark, folder), table, days_per_commit)
+
+
+def top_stores_from_store_day_summary(spark: SparkSession, folder: str, k: int = DEFAULT_K,
+                                      start: int = DEFAULT_START, end: int = DEFAULT_END,
+                                      summary: str | None = None) -> DataFrame:
+    """Top k stores for a range, read from a written store-by-day summary table."""
+    from tillroll.plans.summary import top_stores_from_summary
+    table = store_day_profit_totals(spark, folder, summary)
+    return top_stores_from_summary(table, k, start, end)
