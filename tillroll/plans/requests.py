@@ -33,7 +33,7 @@ REPORT_KINDS = {
     "store_profit_employees": "store",
 }
 # Day keys are 32-bit, so 32 levels of blocks cover any range.
-MAX_LEVELS = 32
+LEVELS = 32
 # A request table exploded into at most this many blocks is broadcast to the join.
 BROADCAST_BLOCK_ROWS = 2_000_000
 RESULT_COLUMNS = ["request_id", "report", "rank", "key", "net_profit", "quantity", "employees"]
@@ -78,18 +78,32 @@ def daily_sums(sales: DataFrame) -> DataFrame:
         exact_sum(F.col("profit")).alias("net_profit"), F.sum("units").alias("quantity"))
 
 
-def levels_for_span(first_day: int | None, last_day: int | None) -> int:
-    """Levels needed so that a range inside ``first_day..last_day`` has a cover."""
-    if first_day is None or last_day is None:
+def daily_sums_by_key(sales: DataFrame) -> DataFrame:
+    """:func:`daily_sums` hash-partitioned by (kind, key).
+
+    One row per key and day is moved, after the sales were already summed
+    map-side; a hot store is one row per day, not its sales.
+    """
+    return daily_sums(sales).repartition("kind", "key")
+
+
+def levels_for(requests: DataFrame) -> int:
+    """Block levels any of ``requests`` can use: a range of n days uses blocks of at most n."""
+    longest = requests.agg(F.max(F.col("end") - F.col("start") + 1).alias("n")).first()["n"]
+    if not longest:
         return 1
-    return min(MAX_LEVELS, max(1, math.ceil(math.log2(last_day - first_day + 2)) + 1))
+    return min(LEVELS, int(longest).bit_length())
 
 
-def block_sums(daily: DataFrame, levels: int) -> DataFrame:
-    """(kind, level, block, key, net_profit, quantity) for levels ``0..levels-1``."""
-    levels = F.sequence(F.lit(0), F.lit(levels - 1))
+def block_sums(daily: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """(kind, level, block, key, net_profit, quantity) for levels ``0..levels-1``.
+
+    ``daily`` should be hash-partitioned by (kind, key), as
+    :func:`daily_sums_by_key` leaves it: all days of a key then sit in one
+    task, every level folds them there, and no block row is shuffled.
+    """
     per_level = daily.select("kind", "key", "day", "net_profit", "quantity",
-                             F.explode(levels).alias("level"))
+                             F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"))
     per_level = per_level.withColumn("block", F.expr("shiftright(day, level)"))
     return per_level.groupBy("kind", "level", "block", "key").agg(
         F.sum("net_profit").cast("decimal(28,2)").alias("net_profit"),
@@ -102,11 +116,8 @@ def _parent_inside() -> Column:
                   "AND shiftleft(shiftright(block, 1) + 1, level + 1) - 1 <= end")
 
 
-def request_blocks(requests: DataFrame, levels: int) -> DataFrame:
-    """(request_id, kind, level, block): the canonical dyadic cover of each request's range.
-
-    Ranges must lie within a span that ``levels`` covers; see :func:`clamp`.
-    """
+def request_blocks(requests: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """(request_id, kind, level, block): the canonical dyadic cover of each request's range."""
     kind = F.create_map(*[F.lit(x) for pair in REPORT_KINDS.items() for x in pair])[F.col("report")]
     per_level = requests.select("request_id", kind.alias("kind"), "start", "end",
                                 F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"))
@@ -123,21 +134,8 @@ def request_blocks(requests: DataFrame, levels: int) -> DataFrame:
             .select("request_id", "kind", "level", "block"))
 
 
-def clamp(requests: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
-    """Requests with their range cut to the days that have sales; empty cuts drop out.
-
-    Days without sales add nothing, and the cut keeps every cover block
-    within the levels of :func:`levels_for_span`.
-    """
-    if first_day is None or last_day is None:
-        return requests.where(F.lit(False))
-    cut = requests.withColumn("start", F.greatest("start", F.lit(first_day).cast("bigint"))) \
-        .withColumn("end", F.least("end", F.lit(last_day).cast("bigint")))
-    return cut.where(F.col("start") <= F.col("end"))
-
-
-def request_totals(requests: DataFrame, blocks: DataFrame, levels: int,
-                   broadcast_blocks: bool) -> DataFrame:
+def request_totals(requests: DataFrame, blocks: DataFrame, broadcast_blocks: bool,
+                   levels: int = LEVELS) -> DataFrame:
     """(request_id, key, net_profit, quantity): each request's group totals."""
     cover = request_blocks(requests, levels)
     if broadcast_blocks:
@@ -148,10 +146,14 @@ def request_totals(requests: DataFrame, blocks: DataFrame, levels: int,
         F.sum("quantity").alias("quantity"))
 
 
-def serve(requests: DataFrame, blocks: DataFrame, levels: int, employees: DataFrame,
-          broadcast_blocks: bool) -> DataFrame:
-    """The result rows of ``requests`` (cleaned and clamped) in :data:`RESULT_COLUMNS`."""
-    totals = request_totals(requests, blocks, levels, broadcast_blocks).join(
+def serve(requests: DataFrame, blocks: DataFrame, employees: DataFrame,
+          broadcast_blocks: bool, levels: int = LEVELS) -> DataFrame:
+    """The result rows of ``requests`` (already cleaned) in :data:`RESULT_COLUMNS`.
+
+    ``blocks`` must hold every level below ``levels``, and no request may be
+    longer than ``2**levels - 1`` days.
+    """
+    totals = request_totals(requests, blocks, broadcast_blocks, levels).join(
         requests.select("request_id", "report", "k"), "request_id")
     is_items = F.col("report") == "top_items_by_quantity"
     is_store_list = F.col("report") == "store_profit_employees"
@@ -195,10 +197,8 @@ def run_report_requests(spark: SparkSession, requests: DataFrame, sales: DataFra
     pending = cut_lineage(pending)
     count = pending.count()
     if count:
-        daily = cut_lineage(daily_sums(sales))
-        span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
-        levels = levels_for_span(span["first"], span["last"])
-        blocks = cut_lineage(block_sums(daily, levels))
+        levels = levels_for(pending)
+        blocks = cut_lineage(block_sums(daily_sums_by_key(sales), levels))
         employees = cut_lineage(sum_employees_by_store(store.select("s_store_sk",
                                                                     "s_number_employees"))
                                 .withColumnRenamed("s_store_sk", "store_sk"))
@@ -206,9 +206,8 @@ def run_report_requests(spark: SparkSession, requests: DataFrame, sales: DataFra
         batch_of = F.pmod(F.xxhash64("request_id"), F.lit(batches))
         for b in range(batches):
             batch = pending.where(batch_of == b)
-            ranged = clamp(batch, span["first"], span["last"])
-            n_blocks = request_blocks(ranged, levels).count()
-            rows = serve(ranged, blocks, levels, employees, n_blocks <= BROADCAST_BLOCK_ROWS)
+            n_blocks = request_blocks(batch, levels).count()
+            rows = serve(batch, blocks, employees, n_blocks <= BROADCAST_BLOCK_ROWS, levels)
             marks = batch.select("request_id", F.lit("served").alias("part"))
             (rows.withColumn("part", F.lit("rows"))
              .unionByName(marks, allowMissingColumns=True)
