@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole integer: optional sign and digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Integer text accepted when validating records for the typed tables.
 STRICT_INTEGER_PATTERN = r"^-?[0-9]+$"
 # Money text accepted when validating records for the typed tables.
@@ -49,33 +47,46 @@ def present(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def _guarded(applies: Column | None, value: Column) -> Column:
-    return value if applies is None else F.when(applies, value)
+def cast_field(text: Column, dtype: str) -> Column:
+    """``text`` cast to ``dtype``; null when empty or not valid for the type.
 
+    Empty text never reaches the cast: a failing cast costs a caught
+    exception per value, and empty fields are common.
+    """
+    if dtype == "date":
+        return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text != "", text.try_cast(dtype))
 
-def required_field(fields: Column, pos: int, what: str, applies: Column | None = None) -> Column:
-    """Field ``pos``; raises if the record has no such position."""
-    value = F.when(F.size(fields) <= pos,
-                   F.raise_error(F.lit(f"record has no field {pos} ({what})"))
-                   ).otherwise(F.get(fields, pos))
-    return _guarded(applies, value)
+
+def _when_applies(applies: Column | None, cond: Column) -> Column:
+    return cond if applies is None else (applies & cond)
+
+
+def _checked(parsed: Column, failures: list[tuple[Column, Column]], dtype: str) -> Column:
+    """``parsed``, or the first failure's error where it is null and a failure holds.
+
+    The parse is a ``try_cast`` evaluated once; the error branch only runs
+    for rows where the value is null, so valid rows pay for nothing else.
+    """
+    error = None
+    for cond, message in failures:
+        error = (F.when(cond, F.raise_error(message)) if error is None
+                 else error.when(cond, F.raise_error(message)))
+    return F.coalesce(parsed, error.cast(dtype))
 
 
 def parse_integer(text: Column, dtype: str, what: str, applies: Column | None = None,
                   trim: bool = False) -> Column:
     """Typed integer of a field; empty means null; other non-integer text raises.
 
-    Leading zeros are allowed ('07' is 7); a decimal point, exponent or
-    out-of-range value is an error.  With ``trim``, surrounding spaces are
-    removed first.
+    Leading zeros and a sign are allowed ('07' is 7); a decimal point,
+    exponent or out-of-range value is an error.  With ``trim``, text of only
+    spaces counts as empty.
     """
     body = F.trim(text) if trim else text
-    parsed = F.when(body.rlike(INTEGER_PATTERN), body.try_cast(dtype))
-    value = (F.when(text.isNull() | (body == ""), F.lit(None).cast(dtype))
-             .when(parsed.isNotNull(), parsed)
-             .otherwise(F.raise_error(F.concat(F.lit(f"not an integer in {what}: "), text))
-                        .cast(dtype)))
-    return _guarded(applies, value)
+    bad = _when_applies(applies, body != "")
+    return _checked(cast_field(body, dtype),
+                    [(bad, F.concat(F.lit(f"not an integer in {what}: "), text))], dtype)
 
 
 def parse_money(text: Column, what: str, applies: Column | None = None,
@@ -84,34 +95,58 @@ def parse_money(text: Column, what: str, applies: Column | None = None,
 
     Sub-cent digits are rounded half away from zero to the type's scale.
     """
-    parsed = text.try_cast(dtype)
-    value = (F.when(text.isNull() | (text == ""), F.lit(None).cast(dtype))
-             .when(parsed.isNotNull(), parsed)
-             .otherwise(F.raise_error(F.concat(F.lit(f"not a finite number in {what}: "), text))
-                        .cast(dtype)))
-    return _guarded(applies, value)
+    bad = _when_applies(applies, text != "")
+    return _checked(cast_field(text, dtype),
+                    [(bad, F.concat(F.lit(f"not a finite number in {what}: "), text))], dtype)
 
 
-def valid_field(text: Column, dtype: str, trim: bool = False) -> Column:
+def parse_field(fields: Column, pos: int, dtype: str, what: str,
+                applies: Column | None = None) -> Column:
+    """Field ``pos`` of a record, typed; a missing position or invalid text raises.
+
+    Empty means null.  Integers follow :func:`parse_integer`, decimals
+    :func:`parse_money`.
+    """
+    text = F.get(fields, pos)
+    short = _when_applies(applies, F.size(fields) <= pos)
+    bad = _when_applies(applies, text != "")
+    kind = "a finite number" if dtype.startswith("decimal") else "an integer"
+    return _checked(cast_field(text, dtype), [
+        (short, F.lit(f"record has no field {pos} ({what})")),
+        (bad, F.concat(F.lit(f"not {kind} in {what}: "), text)),
+    ], dtype)
+
+
+def required_field(fields: Column, pos: int, what: str, applies: Column | None = None) -> Column:
+    """Field ``pos`` as text; raises if the record has no such position."""
+    short = _when_applies(applies, F.size(fields) <= pos)
+    return F.when(short, F.raise_error(F.lit(f"record has no field {pos} ({what})"))
+                  ).otherwise(F.get(fields, pos))
+
+
+def valid_field(text: Column, dtype: str, trim: bool = False,
+                parsed: Column | None = None) -> Column:
     """True where a field is empty or holds text valid for a typed column.
 
     Integers: optional '-' and digits within the type.  Money: optional '-',
     digits and optionally '.' with one or two digits, within the decimal type.
     Dates: YYYY-MM-DD naming a real day.  Text is always valid.  With
-    ``trim``, numbers and dates may carry surrounding spaces.
+    ``trim``, numbers and dates may carry surrounding spaces.  ``parsed`` is
+    the field already cast to ``dtype``, when the caller has it.
     """
-    if trim and dtype != "string":
+    if dtype == "string":
+        return F.lit(True)
+    if trim:
         text = F.trim(text)
-    empty = text.isNull() | (text == "")
+    if parsed is None:
+        parsed = cast_field(text, dtype)
     if dtype in ("int", "bigint"):
-        ok = text.rlike(STRICT_INTEGER_PATTERN) & text.try_cast(dtype).isNotNull()
+        pattern = STRICT_INTEGER_PATTERN
     elif dtype.startswith("decimal"):
-        ok = text.rlike(STRICT_MONEY_PATTERN) & text.try_cast(dtype).isNotNull()
-    elif dtype == "date":
-        ok = text.rlike(DATE_PATTERN) & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
+        pattern = STRICT_MONEY_PATTERN
     else:
-        ok = F.lit(True)
-    return empty | ok
+        pattern = DATE_PATTERN
+    return text.isNull() | (text == "") | (parsed.isNotNull() & text.rlike(pattern))
 
 
 def typed_field(text: Column, dtype: str, trim: bool = False) -> Column:

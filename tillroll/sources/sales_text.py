@@ -14,14 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import (drop_final_cr, field, parse_integer, parse_money, present,
-                                     required_field, split_fields, split_records, typed_field,
-                                     valid_field)
+from tillroll.functions.text import (cast_field, drop_final_cr, field, parse_field, parse_integer,
+                                     present, split_fields, split_records)
 from tillroll.schemas import (DAY, ITEM, PROFIT, QUANTITY, SALES_COLUMNS, SALES_FIELD_COUNT,
                               SCANNED_MONEY, STORE)
 
 LINEAGE = ("file_name", "line_number", "arrived_at")
 
+# Field shapes a typed record allows, by column type: empty, or an optional
+# '-' with digits, money with at most two decimals.
+_SHAPES = {"int": r"(-?[0-9]+)?", "bigint": r"(-?[0-9]+)?",
+           "decimal(7,2)": r"(-?[0-9]+(\.[0-9]{1,2})?)?"}
+# A whole record: the 23 fields in their shapes, then any extra fields.
+RECORD_PATTERN = "^" + r"\|".join(_SHAPES[t] for _, t in SALES_COLUMNS) + r"(\|.*)?$"
+
 
 def read_landed_lines(spark: SparkSession, paths: str | list[str],
                       line_numbers: bool = False) -> DataFrame:
@@ -79,11 +85,10 @@ def scan_store_sales_text(lines: DataFrame) -> DataFrame:
     rec = sales_records(lines).where(kept)
     return rec.select(
         parse_integer(field(fields, DAY), "int", "ss_sold_date_sk", kept).alias("ss_sold_date_sk"),
-        parse_integer(field(fields, ITEM), "bigint", "ss_item_sk", kept).alias("ss_item_sk"),
-        parse_integer(field(fields, STORE), "bigint", "ss_store_sk", kept).alias("ss_store_sk"),
-        parse_integer(field(fields, QUANTITY), "int", "ss_quantity", kept).alias("ss_quantity"),
-        parse_money(required_field(fields, PROFIT, "ss_net_profit", kept), "ss_net_profit", kept,
-                    SCANNED_MONEY).alias("ss_net_profit"),
+        parse_field(fields, ITEM, "bigint", "ss_item_sk", kept).alias("ss_item_sk"),
+        parse_field(fields, STORE, "bigint", "ss_store_sk", kept).alias("ss_store_sk"),
+        parse_field(fields, QUANTITY, "int", "ss_quantity", kept).alias("ss_quantity"),
+        parse_field(fields, PROFIT, SCANNED_MONEY, "ss_net_profit", kept).alias("ss_net_profit"),
     )
 
 
@@ -111,11 +116,7 @@ def scan_report_fields(lines: DataFrame, start: int, end: int, columns: list[str
     out: list[Column] = [F.col("ss_sold_date_sk")]
     for name in columns:
         pos, dtype = REPORT_FIELDS[name]
-        text = required_field(fields, pos, name, in_range)
-        if dtype.startswith("decimal"):
-            out.append(parse_money(text, name, in_range, dtype).alias(name))
-        else:
-            out.append(parse_integer(text, dtype, name, in_range).alias(name))
+        out.append(parse_field(fields, pos, dtype, name, in_range).alias(name))
     return rec.select(*out)
 
 
@@ -129,19 +130,29 @@ def classify_sales_records(lines: DataFrame) -> DataFrame:
     ``reason`` is null for good records, 'short' for fewer than 23 fields,
     else 'bad_value'.  Columns: the 23 typed sales columns (null for bad
     records), lineage, record_number, record and reason.
+
+    Each field is cast once, in its own column; the checks and the output
+    read those columns.
     """
     fields = F.col("fields")
     rec = sales_records(lines)
-    all_valid: Column = F.lit(True)
-    for pos, (_, dtype) in enumerate(SALES_COLUMNS):
-        all_valid = all_valid & valid_field(field(fields, pos), dtype)
+    keep = [*_lineage(lines), "record_number", "record"]
+    casts = [cast_field(field(fields, pos), dtype).alias(f"_v{pos}")
+             for pos, (_, dtype) in enumerate(SALES_COLUMNS)]
+    cast = rec.select(*keep, "fields", *casts)
+    # One match of the whole record checks every field's shape; the casts
+    # then only have to catch values outside their type's range.
+    all_valid: Column = F.col("record").rlike(RECORD_PATTERN)
+    for pos in range(SALES_FIELD_COUNT):
+        text = field(fields, pos)
+        all_valid = all_valid & ((text == "") | F.col(f"_v{pos}").isNotNull())
     reason = (F.when(F.size(fields) < SALES_FIELD_COUNT, F.lit("short"))
               .when(~all_valid, F.lit("bad_value")))
-    rec = rec.withColumn("reason", reason)
+    checked = cast.withColumn("reason", reason)
     good = F.col("reason").isNull()
-    typed = [F.when(good, typed_field(field(fields, pos), dtype)).cast(dtype).alias(name)
-             for pos, (name, dtype) in enumerate(SALES_COLUMNS)]
-    return rec.select(*typed, *_lineage(lines), "record_number", "record", "reason")
+    typed = [F.when(good, F.col(f"_v{pos}")).alias(name)
+             for pos, (name, _) in enumerate(SALES_COLUMNS)]
+    return checked.select(*typed, *keep, "reason")
 
 
 def typed_sales(classified: DataFrame) -> DataFrame:
