@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints, from ``spark.checkpoint.dir``.
+    """The cluster's shared folder for checkpoints.
 
-    Raises if the session names none: a machine-local fallback would not
-    survive the loss of an executor on a cluster.
+    It is ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir``.  Raises if there is neither: a
+    machine-local fallback would not survive the loss of an executor.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return folder.rstrip("/")
