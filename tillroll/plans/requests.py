@@ -21,7 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact_sum
+from tillroll.functions.money import exact_sum, total_text
+from tillroll.functions.render import ranking_line, store_line
 from tillroll.operators.aggregates import sum_employees_by_store
 from tillroll.session import cut_lineage, path_exists
 
@@ -182,6 +183,21 @@ def read_served(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).where(F.col("part") == "rows").select(*RESULT_COLUMNS)
 
 
+def request_lines(rows: DataFrame) -> DataFrame:
+    """(request_id, report, rank, line): served rows rendered as the report jobs print them.
+
+    A row-wise projection of the result rows, so it runs where they are.
+    """
+    report = F.col("report")
+    key, profit = F.col("key"), F.col("net_profit")
+    line = (F.when(report == "top_stores_by_profit", ranking_line("store", key, total_text(profit)))
+            .when(report == "top_items_by_quantity",
+                  ranking_line("item", key, F.col("quantity").cast("string")))
+            .when(report == "top_days_by_profit", ranking_line("day", key, total_text(profit)))
+            .otherwise(store_line(key, profit, F.col("employees"))))
+    return rows.select("request_id", "report", "rank", line.alias("line"))
+
+
 def run_report_requests(spark: SparkSession, requests: DataFrame, sales: DataFrame,
                         store: DataFrame, out: str, batch_size: int = 512) -> DataFrame:
     """Serve every distinct valid request into ``out`` and return all result rows.

@@ -10,8 +10,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-# Shared CTE text that queries include as ``{records}``.
-FRAGMENTS = {"records": "landed_sales_records"}
+# Shared SQL that queries include by placeholder: every landed sales record as
+# ``{records}``, and the served request rows as ``{served}``.
+FRAGMENTS = {"records": "landed_sales_records", "served": "run_report_requests"}
+# Files that only serve as fragments and compute no query of their own.
+FRAGMENT_ONLY = {"landed_sales_records"}
 
 
 def _read(name: str) -> str:
@@ -30,6 +33,5 @@ def reference_sql(name: str, **params) -> str:
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
-    fragments = set(FRAGMENTS.values())
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql") and p.name[:-4] not in fragments)
+                  if p.name.endswith(".sql") and p.name[:-4] not in FRAGMENT_ONLY)

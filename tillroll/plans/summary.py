@@ -3,7 +3,9 @@
 The summary (store, day, net profit) is far smaller than the sales it came
 from: at most one row per store and day.  Summing its days in a range gives
 each store's total for that range, so repeated range reports cost a scan of
-the summary, with the day filter pushed into its Parquet scan.
+the summary, with the day filter pushed into its Parquet scan.  Day
+rankings also need the profit of sales with no store, kept beside it as one
+row per day.
 """
 
 from __future__ import annotations
@@ -25,3 +27,23 @@ def top_stores_from_summary(summary: DataFrame, k: int, start: int, end: int) ->
               .agg(F.sum("net_profit").cast("decimal(28,2)").alias("net_profit")))
     return top_k_by_total(totals, "ss_store_sk", "net_profit", k).select(
         "rank", "ss_store_sk", "net_profit")
+
+
+def top_days_from_summary(summary: DataFrame, storeless: DataFrame, k: int, start: int,
+                          end: int) -> DataFrame:
+    """(rank, ss_sold_date_sk, net_profit) of the best k days in ``start..end``.
+
+    ``summary`` is (ss_store_sk, ss_sold_date_sk, net_profit) and
+    ``storeless`` is (ss_sold_date_sk, net_profit) of sales with no store.
+    Both are filtered on the day before they meet, and the per-day sum is
+    partial before its one exchange.  Equals
+    :func:`tillroll.plans.rankings.top_days_by_profit` over the sales the
+    two tables came from.
+    """
+    days = (filter_date_range(summary, start, end).select("ss_sold_date_sk", "net_profit")
+            .unionByName(filter_date_range(storeless, start, end)
+                         .select("ss_sold_date_sk", "net_profit")))
+    totals = days.groupBy("ss_sold_date_sk").agg(
+        F.sum("net_profit").cast("decimal(28,2)").alias("net_profit"))
+    return top_k_by_total(totals, "ss_sold_date_sk", "net_profit", k).select(
+        "rank", "ss_sold_date_sk", "net_profit")

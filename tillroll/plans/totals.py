@@ -56,5 +56,17 @@ def store_day_profit_totals(sales: DataFrame) -> DataFrame:
             .agg(exact_sum(F.col("ss_net_profit")).alias("net_profit")))
 
 
+def storeless_day_profit_totals(sales: DataFrame) -> DataFrame:
+    """Net profit per day of the sales with no store: (ss_sold_date_sk, net_profit).
+
+    The store-by-day summary cannot hold these rows, yet a day's total counts
+    them; together the two tables give every day's total.  One row per day.
+    """
+    rows = drop_missing(sales.where(F.col("ss_store_sk").isNull())
+                        .select("ss_sold_date_sk", "ss_net_profit"),
+                        ["ss_sold_date_sk", "ss_net_profit"])
+    return sum_profit_by_date(rows)
+
+
 __all__ = ["store_profit_totals", "item_quantity_totals", "daily_profit_totals",
-           "store_employee_totals", "store_day_profit_totals"]
+           "store_employee_totals", "store_day_profit_totals", "storeless_day_profit_totals"]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import ingest, rankings, reports, totals
 from tillroll.plans.approx import approx_top_items_by_quantity as _approx_items
+from tillroll.plans.requests import request_lines as _request_lines
 from tillroll.plans.requests import run_report_requests as _run_requests
 from tillroll.session import new_folder
 from tillroll.sources import tables
@@ -177,6 +178,11 @@ def run_report_requests(spark: SparkSession, folder: str, out: str | None = None
                          out)
 
 
+def report_request_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The report lines of every served request of ``report_requests``."""
+    return _request_lines(run_report_requests(spark, folder, out))
+
+
 def merge_store_day_totals(spark: SparkSession, folder: str, table: str | None = None,
                            days_per_commit: int = 64) -> DataFrame:
     """Store-by-day net profit table merged from the landed lines, one arrival day at a time."""
@@ -192,3 +198,22 @@ def top_stores_from_store_day_summary(spark: SparkSession, folder: str, k: int =
     from tillroll.plans.summary import top_stores_from_summary
     table = store_day_profit_totals(spark, folder, summary)
     return top_stores_from_summary(table, k, start, end)
+
+
+def storeless_day_profit_totals(spark: SparkSession, folder: str,
+                                out: str | None = None) -> DataFrame:
+    """Net profit per day of sales with no store, written as a Parquet table and read back."""
+    out = out or new_folder(spark, "storeless_day_profit_totals")
+    totals.storeless_day_profit_totals(tables.store_sales_rows(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def top_days_from_store_day_summary(spark: SparkSession, folder: str, k: int = DEFAULT_K,
+                                    start: int = DEFAULT_START, end: int = DEFAULT_END,
+                                    summary: str | None = None,
+                                    storeless: str | None = None) -> DataFrame:
+    """Top k days for a range, read from the written store-by-day and storeless-day tables."""
+    from tillroll.plans.summary import top_days_from_summary
+    return top_days_from_summary(store_day_profit_totals(spark, folder, summary),
+                                 storeless_day_profit_totals(spark, folder, storeless),
+                                 k, start, end)
