@@ -27,13 +27,15 @@ def test_rankings_push_down_and_sum_partially(spark):
         assert "ReadSchema: struct<ss_sold_date_sk:int," in plan
 
 
-def test_store_report_aggregates_both_sides_before_joining(spark):
-    df = warehouse.store_profit_and_employees(spark, data_dir("sf0.01"))
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert final.count("partial_sum") == 2
-    assert "BroadcastHashJoin" in final or "SortMergeJoin" in final
-    assert "Python" not in final
+def test_store_reports_sum_both_sides_in_one_exchange(spark):
+    for fn in (warehouse.store_profit_and_employees, warehouse.store_profit_employees_full):
+        df = fn(spark, data_dir("sf0.01"))
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("partial_sum") == 2
+        assert final.count("Exchange hashpartitioning") == 1
+        assert "Join" not in final
+        assert "Python" not in final
 
 
 def test_text_scan_splits_each_line_once(spark):

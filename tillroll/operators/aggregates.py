@@ -41,6 +41,28 @@ def sum_employees_by_store(store: DataFrame) -> DataFrame:
         F.sum(F.col("s_number_employees").cast("bigint")).alias("employees"))
 
 
+def sum_profit_and_employees(sales: DataFrame, store: DataFrame) -> DataFrame:
+    """(store_sk, net_profit, employees) per store on either side, from one aggregation.
+
+    ``sales`` holds (ss_store_sk, ss_net_profit) rows, already limited to the
+    rows to count; ``store`` is the dimension.  The raw rows of both are
+    stacked and each side's column summed in one ``groupBy``: a reduce-side
+    full outer join with a single exchange of map-side partial sums, no join
+    and no broadcast whatever either side's size.  ``net_profit`` is null
+    for a store without sales and ``employees`` for a store without a
+    usable dimension row; repeated store keys add up.
+    """
+    profit = sales.select(F.col("ss_store_sk").alias("store_sk"),
+                          F.col("ss_net_profit").alias("profit"),
+                          F.lit(None).cast("bigint").alias("staff"))
+    staff = store.where(F.col("s_store_sk").isNotNull()
+                        & F.col("s_number_employees").isNotNull()).select(
+        F.col("s_store_sk").alias("store_sk"), F.lit(None).cast("decimal(18,2)").alias("profit"),
+        F.col("s_number_employees").cast("bigint").alias("staff"))
+    return profit.unionByName(staff).groupBy("store_sk").agg(
+        exact_sum(F.col("profit")).alias("net_profit"), F.sum("staff").alias("employees"))
+
+
 def sum_by_source(tagged: DataFrame, key: str, source: str, value: str,
                   sums: dict[str, str]) -> DataFrame:
     """Conditional sums per key in one pass, one per source tag, each starting at 0.

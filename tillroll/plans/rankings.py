@@ -8,20 +8,24 @@
 * :func:`store_profit_employees_full` - every store on either side, no limit
 
 Plans: scan with the day filter pushed into Parquet, partial and final sum
-around one hash exchange, then ``TakeOrderedAndProject``.  The store report
-aggregates both sides before joining them, so the join sees one row per
-store on each side.
+around one hash exchange, then ``TakeOrderedAndProject``.  The store reports
+stack the in-range sales rows with the store rows and sum both in that one
+aggregation, so they need no join and no second exchange.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.operators.filters import filter_nonzero_total
-from tillroll.operators.joins import join_profit_employees
+from tillroll.operators.aggregates import sum_profit_and_employees
+from tillroll.operators.filters import (drop_missing, filter_date_range, filter_nonzero_total,
+                                        project_key_measure)
 from tillroll.operators.topk import first_k_by_key, top_k_by_total
-from tillroll.plans.totals import (daily_profit_totals, item_quantity_totals,
-                                   store_employee_totals, store_profit_totals)
+from tillroll.plans.totals import daily_profit_totals, item_quantity_totals, store_profit_totals
+from tillroll.schemas import TOTAL_MONEY
 
 
 def top_stores_by_profit(sales: DataFrame, k: int, start: int, end: int) -> DataFrame:
@@ -43,12 +47,21 @@ def top_days_by_profit(sales: DataFrame, k: int, start: int, end: int) -> DataFr
     return ranked.select("rank", "ss_sold_date_sk", "net_profit")
 
 
-def _profit_by_store(sales: DataFrame, start: int, end: int) -> DataFrame:
-    return store_profit_totals(sales, start, end).withColumnRenamed("ss_store_sk", "store_sk")
+def _profit_and_employees(sales: DataFrame, store: DataFrame, start: int,
+                          end: int) -> DataFrame:
+    """(store_sk, net_profit, employees) per store, either side null where absent."""
+    rows = filter_date_range(sales, start, end)
+    rows = drop_missing(project_key_measure(rows, "ss_store_sk", "ss_net_profit"),
+                        ["ss_store_sk", "ss_net_profit"])
+    return sum_profit_and_employees(rows, store)
 
 
-def _employees_by_store(store: DataFrame) -> DataFrame:
-    return store_employee_totals(store).withColumnRenamed("s_store_sk", "store_sk")
+def _zero_if_absent(df: DataFrame) -> DataFrame:
+    return df.select(
+        "store_sk",
+        F.coalesce(F.col("net_profit"), F.lit(Decimal("0.00")).cast(TOTAL_MONEY))
+        .cast(TOTAL_MONEY).alias("net_profit"),
+        F.coalesce(F.col("employees"), F.lit(0).cast("bigint")).alias("employees"))
 
 
 def store_profit_and_employees(sales: DataFrame, store: DataFrame, k: int, start: int,
@@ -58,20 +71,19 @@ def store_profit_and_employees(sales: DataFrame, store: DataFrame, k: int, start
     Stores without sales in range never appear; stores missing from the
     dimension show 0 employees.
     """
-    profit = filter_nonzero_total(_profit_by_store(sales, start, end), "net_profit")
-    joined = join_profit_employees(profit, _employees_by_store(store), how="left")
-    return first_k_by_key(joined, "store_sk", k).select("rank", "store_sk", "net_profit",
-                                                        "employees")
+    with_sales = filter_nonzero_total(_profit_and_employees(sales, store, start, end),
+                                      "net_profit")
+    return first_k_by_key(_zero_if_absent(with_sales), "store_sk", k).select(
+        "rank", "store_sk", "net_profit", "employees")
 
 
 def store_profit_employees_full(sales: DataFrame, store: DataFrame, start: int,
                                 end: int) -> DataFrame:
     """(store_sk, net_profit, employees) for every store with sales or employees.
 
-    A full outer join of the two per-store aggregates; a missing side is 0.
+    Both sides come from one stacked aggregation; a missing side is 0.
     """
-    return join_profit_employees(_profit_by_store(sales, start, end),
-                                 _employees_by_store(store), how="full")
+    return _zero_if_absent(_profit_and_employees(sales, store, start, end))
 
 
 __all__ = ["top_stores_by_profit", "top_items_by_quantity", "top_days_by_profit",
