@@ -14,7 +14,6 @@ from tillroll.schemas import SALES_COLUMNS, STORE_COLUMNS
 START, END = 2451001, 2451004
 
 
-
 def maybe(values):
     """The values or null."""
     return st.one_of(st.none(), values)
