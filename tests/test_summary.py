@@ -11,7 +11,8 @@ from tests.conftest import data_dir
 from tillroll import warehouse
 from tillroll.plans import rankings
 from tillroll.plans.requests import request_lines, run_report_requests
-from tillroll.plans.summary import top_days_from_summary, top_stores_from_summary
+from tillroll.plans.summary import (store_profit_employees_from_summary, top_days_from_summary,
+                                   top_stores_from_summary)
 from tillroll.plans.totals import store_day_profit_totals, storeless_day_profit_totals
 from tillroll.sources import tables
 
@@ -50,6 +51,19 @@ def test_summary_rankings_equal_sales_rankings(spark, scratch):
         want = rankings.top_stores_by_profit(sales, k, start, end)
         assert [tuple(r) for r in stores.orderBy("rank").collect()] == \
             [tuple(r) for r in want.orderBy("rank").collect()]
+        store = tables.store_rows(spark, folder)
+        listed = store_profit_employees_from_summary(store_day_profit_totals(sales), store, k,
+                                                     start, end)
+        want = rankings.store_profit_and_employees(sales, store, k, start, end)
+        assert [tuple(r) for r in listed.orderBy("rank").collect()] == \
+            [tuple(r) for r in want.orderBy("rank").collect()]
+
+
+def test_store_report_from_summary_on_the_fixture(spark):
+    sales = g.sales_rows(spark)
+    df = store_profit_employees_from_summary(store_day_profit_totals(sales), g.store_rows(spark),
+                                             g.K, g.START, g.END)
+    assert ordered(df, "store_sk", "net_profit", "employees") == g.STORE_REPORT
 
 
 def test_request_lines_render_as_the_report_jobs(spark, scratch):

@@ -13,8 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.filters import filter_date_range
-from tillroll.operators.topk import top_k_by_total
+from tillroll.operators.aggregates import sum_employees_by_store
+from tillroll.operators.filters import filter_date_range, filter_nonzero_total
+from tillroll.operators.joins import join_profit_employees
+from tillroll.operators.topk import first_k_by_key, top_k_by_total
+
+
+def _store_totals(summary: DataFrame, start: int, end: int) -> DataFrame:
+    return (filter_date_range(summary, start, end).groupBy("ss_store_sk")
+            .agg(F.sum("net_profit").cast("decimal(28,2)").alias("net_profit")))
 
 
 def top_stores_from_summary(summary: DataFrame, k: int, start: int, end: int) -> DataFrame:
@@ -23,10 +30,26 @@ def top_stores_from_summary(summary: DataFrame, k: int, start: int, end: int) ->
     Equals :func:`tillroll.plans.rankings.top_stores_by_profit` over the
     sales the summary was built from.
     """
-    totals = (filter_date_range(summary, start, end).groupBy("ss_store_sk")
-              .agg(F.sum("net_profit").cast("decimal(28,2)").alias("net_profit")))
-    return top_k_by_total(totals, "ss_store_sk", "net_profit", k).select(
-        "rank", "ss_store_sk", "net_profit")
+    return top_k_by_total(_store_totals(summary, start, end), "ss_store_sk", "net_profit",
+                          k).select("rank", "ss_store_sk", "net_profit")
+
+
+def store_profit_employees_from_summary(summary: DataFrame, store: DataFrame, k: int,
+                                        start: int, end: int) -> DataFrame:
+    """(rank, store_sk, net_profit, employees): first k stores by key with nonzero profit.
+
+    Both sides are one row per store before they meet, so the join is of
+    two small aggregates.  Equals
+    :func:`tillroll.plans.rankings.store_profit_and_employees` over the sales
+    the summary was built from.
+    """
+    profit = filter_nonzero_total(
+        _store_totals(summary, start, end).withColumnRenamed("ss_store_sk", "store_sk"),
+        "net_profit")
+    staff = sum_employees_by_store(store).withColumnRenamed("s_store_sk", "store_sk")
+    joined = join_profit_employees(profit, staff, how="left")
+    return first_k_by_key(joined, "store_sk", k).select("rank", "store_sk", "net_profit",
+                                                        "employees")
 
 
 def top_days_from_summary(summary: DataFrame, storeless: DataFrame, k: int, start: int,

@@ -217,3 +217,12 @@ def top_days_from_store_day_summary(spark: SparkSession, folder: str, k: int = D
     return top_days_from_summary(store_day_profit_totals(spark, folder, summary),
                                  storeless_day_profit_totals(spark, folder, storeless),
                                  k, start, end)
+
+
+def store_profit_employees_from_store_day_summary(
+        spark: SparkSession, folder: str, k: int = DEFAULT_K, start: int = DEFAULT_START,
+        end: int = DEFAULT_END, summary: str | None = None) -> DataFrame:
+    """First k stores by key with nonzero profit and their employees, from the written summary."""
+    from tillroll.plans.summary import store_profit_employees_from_summary
+    return store_profit_employees_from_summary(store_day_profit_totals(spark, folder, summary),
+                                               tables.store_rows(spark, folder), k, start, end)
