@@ -4,6 +4,8 @@
 version overwrites only that folder, so a micro-batch replayed after a
 restart rewrites the same snapshot instead of adding to it.  Readers take
 the highest version whose write finished (Spark leaves ``_SUCCESS``).
+Older versions are kept; removing those below the latest finished one is
+safe once no reader still uses them.
 """
 
 from __future__ import annotations
@@ -25,11 +27,17 @@ def write_snapshot(df: DataFrame, table: str, version: int) -> None:
 
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
-    """The highest finished snapshot of ``table``, or None."""
-    done = [int(name[len(PREFIX):]) for name in list_folder(spark, table)
-            if name.startswith(PREFIX)
-            and path_exists(spark, f"{table}/{name}/_SUCCESS")]
-    return max(done) if done else None
+    """The highest finished snapshot of ``table``, or None.
+
+    One listing of ``table``, then versions newest first until one has
+    finished, so the cost does not grow with the number of snapshots kept.
+    """
+    versions = sorted((int(name[len(PREFIX):]) for name in list_folder(spark, table)
+                       if name.startswith(PREFIX)), reverse=True)
+    for version in versions:
+        if path_exists(spark, f"{version_path(table, version)}/_SUCCESS"):
+            return version
+    return None
 
 
 def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
