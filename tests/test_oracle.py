@@ -21,6 +21,7 @@ PARAMS = {"k": warehouse.DEFAULT_K, "start": warehouse.DEFAULT_START,
 # Jobs that write: the keyword naming where.
 WRITES = {"store_day_profit_totals": "out", "run_report_requests": "out",
           "storeless_day_profit_totals": "out", "report_request_lines": "out",
+          "item_day_quantity_totals": "out",
           "report_top_stores_by_profit": "out", "report_top_items_by_quantity": "out",
           "report_top_days_by_profit": "out", "report_store_profit_employees": "out",
           "merge_store_day_totals": "table"}

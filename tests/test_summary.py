@@ -12,8 +12,9 @@ from tillroll import warehouse
 from tillroll.plans import rankings
 from tillroll.plans.requests import request_lines, run_report_requests
 from tillroll.plans.summary import (store_profit_employees_from_summary, top_days_from_summary,
-                                   top_stores_from_summary)
-from tillroll.plans.totals import store_day_profit_totals, storeless_day_profit_totals
+                                   top_items_from_summary, top_stores_from_summary)
+from tillroll.plans.totals import (item_day_quantity_totals, store_day_profit_totals,
+                                  storeless_day_profit_totals)
 from tillroll.sources import tables
 
 REQUEST_SCHEMA = ("request_id bigint, report string, k int, start_date_sk int, end_date_sk int, "
@@ -51,6 +52,10 @@ def test_summary_rankings_equal_sales_rankings(spark, scratch):
         want = rankings.top_stores_by_profit(sales, k, start, end)
         assert [tuple(r) for r in stores.orderBy("rank").collect()] == \
             [tuple(r) for r in want.orderBy("rank").collect()]
+        items = top_items_from_summary(item_day_quantity_totals(sales), k, start, end)
+        want = rankings.top_items_by_quantity(sales, k, start, end)
+        assert [tuple(r) for r in items.orderBy("rank").collect()] == \
+            [tuple(r) for r in want.orderBy("rank").collect()]
         store = tables.store_rows(spark, folder)
         listed = store_profit_employees_from_summary(store_day_profit_totals(sales), store, k,
                                                      start, end)
@@ -59,6 +64,12 @@ def test_summary_rankings_equal_sales_rankings(spark, scratch):
             [tuple(r) for r in want.orderBy("rank").collect()]
 
 
+def test_top_items_from_summary_on_the_fixture(spark):
+    df = top_items_from_summary(item_day_quantity_totals(g.sales_rows(spark)), g.K, g.START,
+                                g.END)
+    assert ordered(df, "ss_item_sk", "quantity") == g.TOP_ITEMS
+
+
 def test_store_report_from_summary_on_the_fixture(spark):
     sales = g.sales_rows(spark)
     df = store_profit_employees_from_summary(store_day_profit_totals(sales), g.store_rows(spark),

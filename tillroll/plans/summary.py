@@ -5,7 +5,7 @@ from: at most one row per store and day.  Summing its days in a range gives
 each store's total for that range, so repeated range reports cost a scan of
 the summary, with the day filter pushed into its Parquet scan.  Day
 rankings also need the profit of sales with no store, kept beside it as one
-row per day.
+row per day; item rankings read the item-by-day summary the same way.
 """
 
 from __future__ import annotations
@@ -70,3 +70,16 @@ def top_days_from_summary(summary: DataFrame, storeless: DataFrame, k: int, star
         F.sum("net_profit").cast("decimal(28,2)").alias("net_profit"))
     return top_k_by_total(totals, "ss_sold_date_sk", "net_profit", k).select(
         "rank", "ss_sold_date_sk", "net_profit")
+
+
+def top_items_from_summary(summary: DataFrame, k: int, start: int, end: int) -> DataFrame:
+    """(rank, ss_item_sk, quantity) of the best-selling k items in ``start..end``.
+
+    ``summary`` is (ss_item_sk, ss_sold_date_sk, quantity).  Equals
+    :func:`tillroll.plans.rankings.top_items_by_quantity` over the sales the
+    summary was built from.
+    """
+    totals = (filter_date_range(summary, start, end).groupBy("ss_item_sk")
+              .agg(F.sum("quantity").alias("quantity")))
+    return top_k_by_total(totals, "ss_item_sk", "quantity", k).select(
+        "rank", "ss_item_sk", "quantity")

@@ -56,6 +56,18 @@ def store_day_profit_totals(sales: DataFrame) -> DataFrame:
             .agg(exact_sum(F.col("ss_net_profit")).alias("net_profit")))
 
 
+def item_day_quantity_totals(sales: DataFrame) -> DataFrame:
+    """Units sold per (item, day) over all days: (ss_item_sk, ss_sold_date_sk, quantity).
+
+    At most one row per item and day with a sale; any range's item ranking
+    follows from it by summing its days, without rescanning the sales.
+    """
+    rows = drop_missing(sales.select("ss_item_sk", "ss_sold_date_sk", "ss_quantity"),
+                        ["ss_item_sk", "ss_sold_date_sk", "ss_quantity"])
+    return (rows.groupBy("ss_item_sk", "ss_sold_date_sk")
+            .agg(F.sum(F.col("ss_quantity").cast("bigint")).alias("quantity")))
+
+
 def storeless_day_profit_totals(sales: DataFrame) -> DataFrame:
     """Net profit per day of the sales with no store: (ss_sold_date_sk, net_profit).
 
@@ -69,4 +81,5 @@ def storeless_day_profit_totals(sales: DataFrame) -> DataFrame:
 
 
 __all__ = ["store_profit_totals", "item_quantity_totals", "daily_profit_totals",
-           "store_employee_totals", "store_day_profit_totals", "storeless_day_profit_totals"]
+           "store_employee_totals", "store_day_profit_totals", "item_day_quantity_totals",
+           "storeless_day_profit_totals"]

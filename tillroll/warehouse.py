@@ -89,6 +89,13 @@ def store_day_profit_totals(spark: SparkSession, folder: str, out: str | None =
     return spark.read.parquet(out)
 
 
+def item_day_quantity_totals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Units sold per item and day, written as a Parquet table and read back."""
+    out = out or new_folder(spark, "item_day_quantity_totals")
+    totals.item_day_quantity_totals(tables.store_sales_rows(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def approx_top_items_by_quantity(spark: SparkSession, folder: str, k: int = DEFAULT_K,
                                  start: int = DEFAULT_START, end: int = DEFAULT_END) -> DataFrame:
     """Approximate top k items by units sold, from one bounded-memory pass."""
@@ -226,3 +233,11 @@ def store_profit_employees_from_store_day_summary(
     from tillroll.plans.summary import store_profit_employees_from_summary
     return store_profit_employees_from_summary(store_day_profit_totals(spark, folder, summary),
                                                tables.store_rows(spark, folder), k, start, end)
+
+
+def top_items_from_item_day_summary(spark: SparkSession, folder: str, k: int = DEFAULT_K,
+                                    start: int = DEFAULT_START, end: int = DEFAULT_END,
+                                    summary: str | None = None) -> DataFrame:
+    """Top k items for a range, read from a written item-by-day summary table."""
+    from tillroll.plans.summary import top_items_from_summary
+    return top_items_from_summary(item_day_quantity_totals(spark, folder, summary), k, start, end)
