@@ -83,3 +83,16 @@ def test_rerun_completes_without_duplicates(spark, scratch):
 def test_clean_requests(spark):
     ids = sorted(r["request_id"] for r in clean_requests(requests_df(spark, REQUESTS)).collect())
     assert ids == [1, 2, 3, 4, 9, 10, 11]
+
+
+def test_requests_of_some_kinds_over_a_narrow_span(spark, scratch):
+    folder = data_dir("sf0.01")
+    sales, store = tables.store_sales_rows(spark, folder), tables.store_rows(spark, folder)
+    # Made-up requests: no item report, ranges inside one season, odd block boundaries.
+    rows = [(21, "top_days_by_profit", 5, 2451003, 2451077),
+            (22, "store_profit_employees", 4, 2451010, 2451011),
+            (23, "top_stores_by_profit", 3, 2451077, 2451077)]
+    got = run_report_requests(spark, requests_df(spark, rows), sales, store,
+                              os.path.join(scratch, "out"))
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == expected(spark, sales, store,
+                                                                          rows)

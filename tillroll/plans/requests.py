@@ -56,22 +56,32 @@ def clean_requests(requests: DataFrame) -> DataFrame:
             .dropDuplicates(["request_id"]))
 
 
-def daily_sums(sales: DataFrame) -> DataFrame:
-    """(kind, key, day, net_profit, quantity) summed per group and day, in one shuffle."""
+def daily_sums(sales: DataFrame, kinds: list[str] | None = None,
+               days: tuple[int, int] | None = None) -> DataFrame:
+    """(kind, key, day, net_profit, quantity) summed per group and day, in one shuffle.
+
+    ``kinds`` limits the groups to those requests use (default all three),
+    and ``days`` to an inclusive day span, filtered at the scan.
+    """
     no_money = F.lit(None).cast("decimal(18,2)")
     no_units = F.lit(None).cast("bigint")
     profit = F.col("ss_net_profit").cast("decimal(18,2)")
-    rows = F.array(
-        F.struct(F.lit("store").alias("kind"), F.col("ss_store_sk").alias("key"),
-                 profit.alias("profit"), no_units.alias("units")),
-        F.struct(F.lit("item").alias("kind"), F.col("ss_item_sk").alias("key"),
-                 no_money.alias("profit"), F.col("ss_quantity").cast("bigint").alias("units")),
-        F.struct(F.lit("day").alias("kind"), F.col("ss_sold_date_sk").cast("bigint").alias("key"),
-                 profit.alias("profit"), no_units.alias("units")),
-    )
-    stacked = (sales.where(F.col("ss_sold_date_sk").isNotNull())
-               .select(F.col("ss_sold_date_sk").cast("bigint").alias("day"),
-                       F.explode(rows).alias("g"))
+    groups = {
+        "store": F.struct(F.lit("store").alias("kind"), F.col("ss_store_sk").alias("key"),
+                          profit.alias("profit"), no_units.alias("units")),
+        "item": F.struct(F.lit("item").alias("kind"), F.col("ss_item_sk").alias("key"),
+                         no_money.alias("profit"),
+                         F.col("ss_quantity").cast("bigint").alias("units")),
+        "day": F.struct(F.lit("day").alias("kind"),
+                        F.col("ss_sold_date_sk").cast("bigint").alias("key"),
+                        profit.alias("profit"), no_units.alias("units")),
+    }
+    rows = F.array(*[groups[k] for k in (kinds or list(groups))])
+    dated = sales.where(F.col("ss_sold_date_sk").isNotNull())
+    if days is not None:
+        dated = dated.where(F.col("ss_sold_date_sk").between(days[0], days[1]))
+    stacked = (dated.select(F.col("ss_sold_date_sk").cast("bigint").alias("day"),
+                            F.explode(rows).alias("g"))
                .select("g.kind", "g.key", "day", "g.profit", "g.units"))
     counted = stacked.where(F.col("key").isNotNull()
                             & (F.col("profit").isNotNull() | F.col("units").isNotNull()))
@@ -79,21 +89,34 @@ def daily_sums(sales: DataFrame) -> DataFrame:
         exact_sum(F.col("profit")).alias("net_profit"), F.sum("units").alias("quantity"))
 
 
-def daily_sums_by_key(sales: DataFrame) -> DataFrame:
+def daily_sums_by_key(sales: DataFrame, kinds: list[str] | None = None,
+                      days: tuple[int, int] | None = None) -> DataFrame:
     """:func:`daily_sums` hash-partitioned by (kind, key).
 
     One row per key and day is moved, after the sales were already summed
     map-side; a hot store is one row per day, not its sales.
     """
-    return daily_sums(sales).repartition("kind", "key")
+    return daily_sums(sales, kinds, days).repartition("kind", "key")
+
 
+def _report_kind() -> Column:
+    """The kind of group the request's report ranks: store, item or day."""
+    return F.create_map(*[F.lit(x) for pair in REPORT_KINDS.items() for x in pair])[F.col("report")]
 
-def levels_for(requests: DataFrame) -> int:
-    """Block levels any of ``requests`` can use: a range of n days uses blocks of at most n."""
-    longest = requests.agg(F.max(F.col("end") - F.col("start") + 1).alias("n")).first()["n"]
-    if not longest:
-        return 1
-    return min(LEVELS, int(longest).bit_length())
+
+def request_span(requests: DataFrame) -> tuple[list[str], tuple[int, int], int]:
+    """What the block sums must cover for ``requests`` (already cleaned).
+
+    The kinds of group they rank (at most the three kinds, as cleaning keeps
+    only known report names), the inclusive day span from the earliest start
+    to the latest end, and the block levels: a range of n days uses blocks
+    of at most n days.
+    """
+    row = requests.agg(F.collect_set(_report_kind()).alias("kinds"), F.min("start").alias("first"),
+                       F.max("end").alias("last"),
+                       F.max(F.col("end") - F.col("start") + 1).alias("n")).first()
+    levels = min(LEVELS, int(row["n"]).bit_length()) if row["n"] else 1
+    return sorted(row["kinds"]), (int(row["first"]), int(row["last"])), levels
 
 
 def block_sums(daily: DataFrame, levels: int = LEVELS) -> DataFrame:
@@ -119,8 +142,7 @@ def _parent_inside() -> Column:
 
 def request_blocks(requests: DataFrame, levels: int = LEVELS) -> DataFrame:
     """(request_id, kind, level, block): the canonical dyadic cover of each request's range."""
-    kind = F.create_map(*[F.lit(x) for pair in REPORT_KINDS.items() for x in pair])[F.col("report")]
-    per_level = requests.select("request_id", kind.alias("kind"), "start", "end",
+    per_level = requests.select("request_id", _report_kind().alias("kind"), "start", "end",
                                 F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"))
     size = F.expr("shiftleft(CAST(1 AS BIGINT), level)")
     # Blocks inside the range at this level run from lo to hi.
@@ -213,8 +235,8 @@ def run_report_requests(spark: SparkSession, requests: DataFrame, sales: DataFra
     pending = cut_lineage(pending)
     count = pending.count()
     if count:
-        levels = levels_for(pending)
-        blocks = cut_lineage(block_sums(daily_sums_by_key(sales), levels))
+        kinds, days, levels = request_span(pending)
+        blocks = cut_lineage(block_sums(daily_sums_by_key(sales, kinds, days), levels))
         employees = cut_lineage(sum_employees_by_store(store.select("s_store_sk",
                                                                     "s_number_employees"))
                                 .withColumnRenamed("s_store_sk", "store_sk"))
