@@ -25,8 +25,13 @@ WRITES = {"store_day_profit_totals": "out", "run_report_requests": "out",
           "report_top_stores_by_profit": "out", "report_top_items_by_quantity": "out",
           "report_top_days_by_profit": "out", "report_store_profit_employees": "out",
           "merge_store_day_totals": "table"}
-STREAMS = {"stream_store_profit_totals": "store", "stream_item_quantity_totals": "item",
-           "stream_daily_profit_totals": "day", "stream_top_stores_by_profit": "top"}
+# Streams: (totals or top, kind of group).
+STREAMS = {"stream_store_profit_totals": ("totals", "store"),
+           "stream_item_quantity_totals": ("totals", "item"),
+           "stream_daily_profit_totals": ("totals", "day"),
+           "stream_top_stores_by_profit": ("top", "store"),
+           "stream_top_items_by_quantity": ("top", "item"),
+           "stream_top_days_by_profit": ("top", "day")}
 
 
 def normalise(rows):
@@ -58,14 +63,14 @@ def landing(spark, tmp_path_factory):
     return path
 
 
-def run_stream(spark, landing, kind, scratch):
+def run_stream(spark, landing, mode, kind, scratch):
     drain = {"availableNow": True}
     lines = landed_lines(spark, landing, 12)
     table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
-    if kind == "top":
-        totals.start_top_k(lines, "store", PARAMS["k"], PARAMS["start"], PARAMS["end"], table,
+    if mode == "top":
+        totals.start_top_k(lines, kind, PARAMS["k"], PARAMS["start"], PARAMS["end"], table,
                            ckpt, drain).awaitTermination()
-        return totals.read_top_k(spark, table, "store")
+        return totals.read_top_k(spark, table, kind)
     totals.start_totals(lines, kind, PARAMS["start"], PARAMS["end"], table, ckpt,
                         drain).awaitTermination()
     return totals.read_totals(spark, table, kind)
@@ -75,7 +80,7 @@ def run_stream(spark, landing, kind, scratch):
 def test_query_matches_reference_sql(spark, duck, landing, name, scratch):
     folder = data_dir("sf0.01")
     if name in STREAMS:
-        df = run_stream(spark, landing, STREAMS[name], scratch)
+        df = run_stream(spark, landing, *STREAMS[name], scratch)
     elif name in WRITES:
         df = getattr(warehouse, name)(spark, folder, **{WRITES[name]: os.path.join(scratch, "o")})
     else:
