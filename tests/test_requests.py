@@ -96,3 +96,13 @@ def test_requests_of_some_kinds_over_a_narrow_span(spark, scratch):
                               os.path.join(scratch, "out"))
     assert sorted((tuple(r) for r in got.collect()), key=repr) == expected(spark, sales, store,
                                                                           rows)
+
+
+def test_batches_sized_by_estimated_rows(spark, scratch):
+    folder = data_dir("sf0.001")
+    sales, store = tables.store_sales_rows(spark, folder), tables.store_rows(spark, folder)
+    # A budget of a few requests' keys spreads the requests over several batches.
+    got = run_report_requests(spark, requests_df(spark, REQUESTS), sales, store,
+                              os.path.join(scratch, "out"), batch_rows=2_000)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == expected(spark, sales, store,
+                                                                          REQUESTS)

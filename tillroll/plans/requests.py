@@ -37,6 +37,8 @@ REPORT_KINDS = {
 LEVELS = 32
 # A request table exploded into at most this many blocks is broadcast to the join.
 BROADCAST_BLOCK_ROWS = 2_000_000
+# Estimated (request, key) total rows one batch of requests may produce.
+BATCH_ROWS = 200_000_000
 RESULT_COLUMNS = ["request_id", "report", "rank", "key", "net_profit", "quantity", "employees"]
 
 
@@ -200,6 +202,19 @@ def serve(requests: DataFrame, blocks: DataFrame, employees: DataFrame,
         .alias("employees"))
 
 
+def estimated_rows(requests: DataFrame, blocks: DataFrame) -> int:
+    """An upper bound on the (request, key) totals ``requests`` produce.
+
+    Each request yields at most one row per key of its kind; the key counts
+    are one row per kind, so they are broadcast to the requests.
+    """
+    keys = (blocks.where(F.col("level") == 0).groupBy("kind")
+            .agg(F.countDistinct("key").alias("keys")))
+    row = (requests.select(_report_kind().alias("kind")).join(F.broadcast(keys), "kind")
+           .agg(F.sum("keys").alias("rows")).first())
+    return int(row["rows"] or 0)
+
+
 def read_served(spark: SparkSession, out: str) -> DataFrame:
     """Result rows written so far under ``out``."""
     return spark.read.parquet(out).where(F.col("part") == "rows").select(*RESULT_COLUMNS)
@@ -221,11 +236,14 @@ def request_lines(rows: DataFrame) -> DataFrame:
 
 
 def run_report_requests(spark: SparkSession, requests: DataFrame, sales: DataFrame,
-                        store: DataFrame, out: str, batch_size: int = 512) -> DataFrame:
+                        store: DataFrame, out: str, batch_size: int = 100_000,
+                        batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Serve every distinct valid request into ``out`` and return all result rows.
 
     Requests already served under ``out`` by an earlier, stopped run are
-    skipped; the rest run in batches of about ``batch_size`` requests.
+    skipped.  The rest run in as few batches as keep each to about
+    ``batch_size`` requests and about ``batch_rows`` estimated group totals,
+    so many small requests share one job and large ones are spread out.
     """
     pending = clean_requests(requests)
     if path_exists(spark, out):
@@ -240,7 +258,8 @@ def run_report_requests(spark: SparkSession, requests: DataFrame, sales: DataFra
         employees = cut_lineage(sum_employees_by_store(store.select("s_store_sk",
                                                                     "s_number_employees"))
                                 .withColumnRenamed("s_store_sk", "store_sk"))
-        batches = max(1, math.ceil(count / batch_size))
+        batches = min(count, max(1, math.ceil(count / batch_size),
+                                 math.ceil(estimated_rows(pending, blocks) / batch_rows)))
         batch_of = F.pmod(F.xxhash64("request_id"), F.lit(batches))
         for b in range(batches):
             batch = pending.where(batch_of == b)
