@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import saved
+from tillroll.llm.storage import saved, whole_texts
 
 BUCKETS = 1 << 14
 # Neighbouring letter sequences overlap, so each says less than it would alone.
@@ -48,7 +48,7 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
             at = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "bucket": at, "n": total[at]})
 
-    known = docs.where("text is not null and lang is not null").select("text", "lang")
+    known = whole_texts(docs).where("text is not null and lang is not null").select("text", "lang")
     rows = known.mapInPandas(count, "lang string, bucket int, n long").groupBy(
         "lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())
@@ -77,7 +77,7 @@ def identify(records: DataFrame, languages: list[str], likelihoods: np.ndarray)
                               nothing.alias("language"), F.lit(0.0).alias("probability"))
     names = F.array(*map(F.lit, languages))
     heard = F.col("_text")
-    rows = saved(records.select(
+    rows = saved(whole_texts(records).select(
         *others, "declared", *(F.coalesce(F.trim(F.lower(c)), F.lit("")).alias(f"_{c}")
                                for c in ("declared", "host", "suffix")),
         F.pandas_udf(score, "array<double>")("text").alias("_text")), "scored").withColumn(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.shingles import mixed, shingle_hashes
-from tillroll.llm.storage import saved
+from tillroll.llm.storage import saved, whole_texts
 
 WORDS = 5
 PERCENT = 80
@@ -83,7 +83,7 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "signatures"]
                                ).astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+    return whole_texts(docs).select(F.col("doc_id").cast("long"), "text").mapInPandas(
         describe, "doc_id long, n_shingles long, same long, signatures array<long>")
 
 

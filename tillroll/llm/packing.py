@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import token_ids, tokenizer_path
-from tillroll.llm.storage import saved
+from tillroll.llm.storage import saved, whole_texts
 
 CAPACITY = 2048
 GROUPS = 256
@@ -59,7 +59,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None,
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+    return whole_texts(docs).select(F.col("doc_id").cast("long"), "text").mapInPandas(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import whole_texts
+
 FEATURES = 128
 BANDWIDTH = 3.0
 RIDGE = 1e-2
@@ -76,7 +78,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, features: int = FEATURES) ->
     marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.avg("quality").alias("quality"))
     measure = F.pandas_udf(_statistics, "array<double>")
-    known = docs.select("doc_id", measure("text").alias("x")).join(marks, "doc_id").cache()
+    known = whole_texts(docs).select("doc_id", measure("text").alias("x")).join(marks, "doc_id").cache()
     try:
         n = len(text_statistics(""))
         sums = known.agg(F.count("*"), *(f(F.col("x")[i]) for i in range(n)

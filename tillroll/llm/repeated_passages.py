@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.shingles import shingle_hashes, word_hashes
-from tillroll.llm.storage import saved
+from tillroll.llm.storage import saved, whole_texts
 
 LEAST_WORDS = 50
 SHINGLE = 5
 STRETCH = 24
 SIMILAR = 0.8
+REGIONS = 200
 _WORD = re.compile(r"[^\t-\r ]+")
 
 
@@ -39,7 +40,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     passages).  Rows with a null text or doc_id have no passages; rows that
     share a doc_id aren't compared with each other.
     """
-    rows = docs.where("doc_id is not null and text is not null").select(
+    rows = whole_texts(docs).where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text")
     stretches = saved(rows.mapInPandas(_smallest_hashes, "doc_id long, hash long, at int"),
                       "stretches")
@@ -108,26 +109,35 @@ def _smallest_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _words_between(rows: DataFrame, beside: DataFrame, side: int) -> DataFrame:
-    """Hashes of the words of document ``of`` that lie beside the other document's."""
+    """Hashes of the words of document ``of`` that lie beside the other document's.
+
+    A text travels once for each REGIONS places asked of it, not once for each.
+    """
     name = "there" if side else "here"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_text, words = None, None
+        columns = ["doc_id", "source_id", "shift", f"{name}_at", name]
+        found: list[tuple] = []
         for batch in batches:
-            found = []
-            for text, shift, low, high in zip(batch["text"], batch["shift"], batch["low"],
-                                              batch["high"]):
-                if text != last_text:
-                    last_text, words = text, word_hashes(text).astype(np.uint32).view(np.int32)
-                start = low - shift if side else low
-                found.append(words[max(0, start):max(0, high - shift if side else high)])
-            out = batch[["doc_id", "source_id", "shift"]].copy()
-            out[f"{name}_at"] = np.maximum(0, batch["low"] - side * batch["shift"])
-            out[name] = found
-            yield out
-
-    return beside.join(rows.withColumnRenamed("doc_id", "of"), "of").select(
-        "doc_id", "source_id", "shift", "low", "high", "text").mapInPandas(
+            for text, regions in zip(batch["text"], batch["regions"]):
+                words = word_hashes(text).astype(np.uint32).view(np.int32)
+                for region in regions:
+                    moved = region["shift"] * side
+                    start = max(0, region["low"] - moved)
+                    found.append((region["doc_id"], region["source_id"], region["shift"], start,
+                                  words[start:max(0, region["high"] - moved)]))
+                if len(found) >= REGIONS:
+                    yield pd.DataFrame(found, columns=columns)
+                    found = []
+        if found:
+            yield pd.DataFrame(found, columns=columns)
+
+    parts = beside.groupBy("of").agg(F.ceil(F.count("*") / REGIONS).alias("parts"))
+    asked = beside.join(parts, "of").groupBy("of", F.pmod(
+        F.xxhash64("doc_id", "source_id", "shift"), "parts").alias("part")).agg(F.collect_list(
+            F.struct("doc_id", "source_id", "shift", "low", "high")).alias("regions"))
+    return asked.join(rows.withColumnRenamed("doc_id", "of"), "of").select(
+        "text", "regions").mapInPandas(
         cut, f"doc_id long, source_id long, shift int, {name}_at int, {name} array<int>")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import tokenizer_path
+from tillroll.llm.storage import whole_texts
 
 MARK = "▁"
 # No piece has a mark after another letter, so words begin at marks.
@@ -122,7 +123,7 @@ def encode_texts(docs: DataFrame, model: str | None = None) -> DataFrame:
         for batch in texts:
             yield pd.Series(piece_encoder(path).encode([t or "" for t in batch]))
 
-    return docs.withColumn("ids", encode("text")).drop("text")
+    return whole_texts(docs).withColumn("ids", encode("text")).drop("text")
 
 
 def decode_texts(encoded: DataFrame, model: str | None = None) -> DataFrame:

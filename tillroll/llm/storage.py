@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from tillroll.session import new_folder
 
+TEXTS_AT_ONCE = 500
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return the written table.
@@ -16,3 +18,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def whole_texts(docs: DataFrame) -> DataFrame:
+    """``docs``, to be handed to Python in batches small enough for long texts.
+
+    Sets the session's Arrow batches to at most TEXTS_AT_ONCE rows, unless the
+    session already has a smaller number.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXTS_AT_ONCE:
+        conf.set(name, TEXTS_AT_ONCE)
+    return docs
