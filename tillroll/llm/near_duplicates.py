@@ -23,7 +23,7 @@ from tillroll.llm.storage import saved, whole_texts
 
 WORDS = 5
 PERCENT = 80
-GROUP_SIZE = 64
+GROUP_SIZE = 256
 QUERIES_AT_ONCE = 2000
 BANDS = 40
 ROWS = 4
