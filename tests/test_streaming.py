@@ -121,12 +121,12 @@ def test_merge_store_day_totals_resumes_and_is_idempotent(spark, scratch):
     want = as_set(day_sums(lines))
     table = os.path.join(scratch, "table")
     first_day = lines.where(F.to_date("arrived_at") == "2001-01-01")
-    merge_store_day_totals(spark, first_day, table, days_per_commit=1)
+    merge_store_day_totals(spark, first_day, table)
     # A commit stopped after its snapshot but before its log entry.
     write_snapshot(day_sums(lines), table, 2)
-    got = merge_store_day_totals(spark, lines, table, days_per_commit=1)
+    got = merge_store_day_totals(spark, lines, table)
     assert as_set(got) == want
-    again = merge_store_day_totals(spark, lines, table, days_per_commit=1)
+    again = merge_store_day_totals(spark, lines, table)
     assert as_set(again) == want
 
 
@@ -136,7 +136,19 @@ def test_merge_stops_before_a_bad_batch_changes_anything(spark, scratch):
                      g.sales_record(2451001, 1, "x1", 1, "1.00")))
     lines = all_lines(spark, files)
     table = os.path.join(scratch, "table")
-    with pytest.raises(Exception):
-        merge_store_day_totals(spark, lines, table, days_per_commit=1)
+    with pytest.raises(ValueError, match="not an integer in ss_store_sk: x1"):
+        merge_store_day_totals(spark, lines, table)
     good = lines.where(F.to_date("arrived_at") < "2001-03-01")
     assert as_set(read_store_day_totals(spark, table)) == as_set(day_sums(good))
+
+
+def test_file_landing_later_on_a_merged_day_is_counted(spark, scratch):
+    record = g.sales_record(2451001, 1, 7, 1, "1.00")
+    morning = file_lines("landing/d1/a.dat", datetime(2001, 1, 1, 8), [record])
+    evening = file_lines("landing/d1/b.dat", datetime(2001, 1, 1, 20), [record, record])
+    table = os.path.join(scratch, "table")
+    merge_store_day_totals(spark, all_lines(spark, [morning]), table)
+    # A first write of the next commit that was killed half way.
+    os.makedirs(os.path.join(table, "_merged", f"version={2:020d}", "_temporary", "0"))
+    got = merge_store_day_totals(spark, all_lines(spark, [morning, evening]), table)
+    assert [float(r.net_profit) for r in got.collect()] == [3.0]

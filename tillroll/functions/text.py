@@ -15,11 +15,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text accepted when validating records for the typed tables.
-STRICT_INTEGER_PATTERN = r"^-?[0-9]+$"
+STRICT_INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Money text accepted when validating records for the typed tables.
-STRICT_MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+STRICT_MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Date text in the store dimension.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def drop_final_cr(line: Column) -> Column:
@@ -117,6 +117,32 @@ def parse_field(fields: Column, pos: int, dtype: str, what: str,
     ], dtype)
 
 
+def field_error(fields: Column, needed: list[tuple[int, str, str]], trim: bool = False) -> Column:
+    """What is wrong with the first unreadable field among ``needed``, or null.
+
+    ``needed`` lists (position, type, name).  A field is unreadable if the
+    record has no such position or its text isn't valid for the type.
+    """
+    error = F.lit(None).cast("string")
+    for pos, dtype, what in reversed(needed):
+        text = F.get(fields, pos)
+        body = F.trim(text) if trim else text
+        kind = "a finite number" if dtype.startswith("decimal") else "an integer"
+        error = (F.when(F.size(fields) <= pos, F.lit(f"record has no field {pos} ({what})"))
+                 .when((body != "") & cast_field(body, dtype).isNull(),
+                       F.concat(F.lit(f"not {kind} in {what}: "), text)).otherwise(error))
+    return error
+
+
+def readable(fields: Column, needed: list[tuple[int, str, str]], trim: bool = False) -> Column:
+    """True for records whose ``needed`` fields can all be read; raises for any other.
+
+    As a filter it checks every record, whichever columns are used later.
+    """
+    error = field_error(fields, needed, trim)
+    return F.when(error.isNotNull(), F.raise_error(error).cast("boolean")).otherwise(F.lit(True))
+
+
 def required_field(fields: Column, pos: int, what: str, applies: Column | None = None) -> Column:
     """Field ``pos`` as text; raises if the record has no such position."""
     short = _when_applies(applies, F.size(fields) <= pos)
@@ -131,12 +157,12 @@ def valid_field(text: Column, dtype: str, trim: bool = False,
     Integers: optional '-' and digits within the type.  Money: optional '-',
     digits and optionally '.' with one or two digits, within the decimal type.
     Dates: YYYY-MM-DD naming a real day.  Text is always valid.  With
-    ``trim``, numbers and dates may carry surrounding spaces.  ``parsed`` is
+    ``trim``, numbers may carry surrounding spaces.  ``parsed`` is
     the field already cast to ``dtype``, when the caller has it.
     """
     if dtype == "string":
         return F.lit(True)
-    if trim:
+    if trim and dtype != "date":
         text = F.trim(text)
     if parsed is None:
         parsed = cast_field(text, dtype)
@@ -151,7 +177,7 @@ def valid_field(text: Column, dtype: str, trim: bool = False,
 
 def typed_field(text: Column, dtype: str, trim: bool = False) -> Column:
     """The typed value of a field already checked with :func:`valid_field`."""
-    if trim and dtype != "string":
+    if trim and dtype not in ("string", "date"):
         text = F.trim(text)
     if dtype == "string":
         return F.when(text != "", text)

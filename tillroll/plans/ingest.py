@@ -17,6 +17,7 @@ from tillroll.sources.store_text import bad_store_lines, classify_store_lines, t
 
 TYPED = "typed"
 QUARANTINE = "quarantine"
+LINES_SCHEMA = "file_name string, line_number bigint, arrived_at timestamp_ntz, value string"
 
 
 def _write_outcomes(classified: DataFrame, out: str) -> None:
@@ -25,10 +26,12 @@ def _write_outcomes(classified: DataFrame, out: str) -> None:
      .write.mode("overwrite").partitionBy("outcome").parquet(out))
 
 
-def _read_outcome(spark: SparkSession, out: str, outcome: str) -> DataFrame:
-    # Reading the root and filtering prunes to one partition folder, and still
-    # gives the full schema when that outcome had no rows.
-    return spark.read.parquet(out).where(F.col("outcome") == outcome)
+def _read_outcome(spark: SparkSession, out: str, outcome: str, classify) -> DataFrame:
+    # Reading the root and filtering prunes to one partition folder; the schema
+    # holds even if that outcome, or the whole input, had no rows.
+    lines = spark.createDataFrame([], LINES_SCHEMA)
+    schema = classify(lines).schema.add("outcome", "string")
+    return spark.read.schema(schema).parquet(out).where(F.col("outcome") == outcome)
 
 
 def ingest_sales_text(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
@@ -43,12 +46,13 @@ def ingest_sales_text(spark: SparkSession, lines: DataFrame, out: str) -> DataFr
 
 def read_typed_sales(spark: SparkSession, out: str) -> DataFrame:
     """The typed sales table an ingest run wrote under ``out``."""
-    return typed_sales(_read_outcome(spark, out, TYPED))
+    return typed_sales(_read_outcome(spark, out, TYPED, classify_sales_records))
 
 
 def read_sales_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The rejected sales records an ingest run wrote under ``out``."""
-    return bad_sales_records(_read_outcome(spark, out, QUARANTINE))
+    return bad_sales_records(
+        _read_outcome(spark, out, QUARANTINE, classify_sales_records))
 
 
 def quarantine_sales_records(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
@@ -68,9 +72,9 @@ def ingest_store_text(spark: SparkSession, lines: DataFrame, out: str) -> DataFr
 
 def read_typed_stores(spark: SparkSession, out: str) -> DataFrame:
     """The typed store table an ingest run wrote under ``out``."""
-    return typed_stores(_read_outcome(spark, out, TYPED))
+    return typed_stores(_read_outcome(spark, out, TYPED, classify_store_lines))
 
 
 def read_store_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The rejected store lines an ingest run wrote under ``out``: lineage, line, reason."""
-    return bad_store_lines(_read_outcome(spark, out, QUARANTINE))
+    return bad_store_lines(_read_outcome(spark, out, QUARANTINE, classify_store_lines))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import (cast_field, drop_final_cr, field, parse_field, parse_integer,
-                                     present, split_fields, split_records)
+                                     present, readable, split_fields, split_records)
 from tillroll.schemas import (DAY, ITEM, PROFIT, QUANTITY, SALES_COLUMNS, SALES_FIELD_COUNT,
                               SCANNED_MONEY, STORE)
 
@@ -26,7 +26,7 @@ LINEAGE = ("file_name", "line_number", "arrived_at")
 _SHAPES = {"int": r"(-?[0-9]+)?", "bigint": r"(-?[0-9]+)?",
            "decimal(7,2)": r"(-?[0-9]+(\.[0-9]{1,2})?)?"}
 # A whole record: the 23 fields in their shapes, then any extra fields.
-RECORD_PATTERN = "^" + r"\|".join(_SHAPES[t] for _, t in SALES_COLUMNS) + r"(\|.*)?$"
+RECORD_PATTERN = "(?s)^" + r"\|".join(_SHAPES[t] for _, t in SALES_COLUMNS) + r"(\|.*)?\z"
 
 
 def read_landed_lines(spark: SparkSession, paths: str | list[str],
@@ -82,7 +82,8 @@ def scan_store_sales_text(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     kept = present(field(fields, DAY))
-    rec = sales_records(lines).where(kept)
+    rec = sales_records(lines).where(kept).where(readable(fields, [
+        (DAY, "int", "ss_sold_date_sk"), *((*REPORT_FIELDS[c], c) for c in REPORT_FIELDS)]))
     return rec.select(
         parse_integer(field(fields, DAY), "int", "ss_sold_date_sk", kept).alias("ss_sold_date_sk"),
         parse_field(fields, ITEM, "bigint", "ss_item_sk", kept).alias("ss_item_sk"),
@@ -112,7 +113,8 @@ def scan_report_fields(lines: DataFrame, start: int, end: int, columns: list[str
     fields = F.col("fields")
     day = parse_integer(field(fields, DAY), "int", "ss_sold_date_sk")
     in_range = F.col("ss_sold_date_sk").between(F.lit(int(start)), F.lit(int(end)))
-    rec = sales_records(lines).select(day.alias("ss_sold_date_sk"), "fields").where(in_range)
+    rec = sales_records(lines).select(day.alias("ss_sold_date_sk"), "fields").where(in_range).where(
+        readable(fields, [(*REPORT_FIELDS[name], name) for name in columns]))
     out: list[Column] = [F.col("ss_sold_date_sk")]
     for name in columns:
         pos, dtype = REPORT_FIELDS[name]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import (parse_integer, required_field, split_fields, typed_field,
+from tillroll.functions.text import (parse_integer, readable, required_field, split_fields, typed_field,
                                      valid_field, drop_final_cr, field)
 from tillroll.schemas import EMPLOYEES, STORE_COLUMNS, STORE_FIELD_COUNT, STORE_KEY
 
@@ -37,7 +37,9 @@ def scan_store_text(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     employees = required_field(fields, EMPLOYEES, "s_number_employees")
-    return store_lines(lines).select(
+    checked = store_lines(lines).where(readable(fields, [
+        (STORE_KEY, "bigint", "s_store_sk"), (EMPLOYEES, "int", "s_number_employees")], trim=True))
+    return checked.select(
         *_lineage(lines),
         parse_integer(field(fields, STORE_KEY), "bigint", "s_store_sk", trim=True)
         .alias("s_store_sk"),

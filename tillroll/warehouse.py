@@ -16,7 +16,7 @@ from tillroll.plans import ingest, rankings, reports, totals
 from tillroll.plans.approx import approx_top_items_by_quantity as _approx_items
 from tillroll.plans.requests import request_lines as _request_lines
 from tillroll.plans.requests import run_report_requests as _run_requests
-from tillroll.session import new_folder
+from tillroll.session import new_folder, path_exists
 from tillroll.sources import tables
 from tillroll.sources.sales_text import scan_store_sales_text as _scan_sales_text
 from tillroll.sources.store_text import scan_store_text as _scan_store_text
@@ -82,18 +82,23 @@ def store_employee_totals(spark: SparkSession, folder: str) -> DataFrame:
     return totals.store_employee_totals(tables.store_rows(spark, folder))
 
 
+def _summary(spark: SparkSession, folder: str, out: str, build) -> DataFrame:
+    """The summary table at ``out``, built from the sales if no finished one is there."""
+    if not path_exists(spark, f"{out}/_SUCCESS"):
+        build(tables.store_sales_rows(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def store_day_profit_totals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Net profit per store and day, written as a Parquet table and read back."""
+    """Net profit per store and day: the table at ``out``, written there if it is missing."""
     out = out or new_folder(spark, "store_day_profit_totals")
-    totals.store_day_profit_totals(tables.store_sales_rows(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out)
+    return _summary(spark, folder, out, totals.store_day_profit_totals)
 
 
 def item_day_quantity_totals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Units sold per item and day, written as a Parquet table and read back."""
+    """Units sold per item and day: the table at ``out``, written there if it is missing."""
     out = out or new_folder(spark, "item_day_quantity_totals")
-    totals.item_day_quantity_totals(tables.store_sales_rows(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out)
+    return _summary(spark, folder, out, totals.item_day_quantity_totals)
 
 
 def approx_top_items_by_quantity(spark: SparkSession, folder: str, k: int = DEFAULT_K,
@@ -190,12 +195,12 @@ def report_request_lines(spark: SparkSession, folder: str, out: str | None = Non
     return _request_lines(run_report_requests(spark, folder, out))
 
 
-def merge_store_day_totals(spark: SparkSession, folder: str, table: str | None = None,
-                           days_per_commit: int = 64) -> DataFrame:
-    """Store-by-day net profit table merged from the landed lines, one arrival day at a time."""
+def merge_store_day_totals(spark: SparkSession, folder: str,
+                           table: str | None = None) -> DataFrame:
+    """Store-by-day net profit table with every landed file merged into it once."""
     from tillroll.streaming.merge import merge_store_day_totals as merge
     table = table or new_folder(spark, "store_day_totals")
-    return merge(spark, tables.store_sales_text(spark, folder), table, days_per_commit)
+    return merge(spark, tables.store_sales_text(spark, folder), table)
 
 
 def top_stores_from_store_day_summary(spark: SparkSession, folder: str, k: int = DEFAULT_K,
