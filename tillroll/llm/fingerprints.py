@@ -79,8 +79,10 @@ def _part(term: Column, scale: Column) -> Column:
 
 
 def _drawn(text: Column) -> Column:
-    scale = _scale(text)
-    return F.filter(_terms(text), lambda term: _part(term, scale) < PARTS)
+    # The scale goes through an array of one, so that it is worked out once for
+    # each text and not for each term.
+    return F.transform(F.array(_scale(text)), lambda scale: F.filter(
+        _terms(text), lambda term: _part(term, scale) < PARTS))[0]
 
 
 def _hashed(scale: Column, terms: Column, digest: Column) -> Column:
