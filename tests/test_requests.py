@@ -7,8 +7,9 @@ from datetime import datetime
 
 from tests.conftest import data_dir
 from tillroll.plans import rankings
-from tillroll.plans.requests import clean_requests, run_report_requests
+from tillroll.plans.requests import clean_requests, read_served, run_report_requests
 from tillroll.sources import tables
+from tillroll.streaming.snapshots import version_path
 
 SCHEMA = ("request_id bigint, report string, k int, start_date_sk int, end_date_sk int, "
           "requested_at timestamp")
@@ -63,21 +64,55 @@ def test_requests_equal_their_queries(spark, scratch):
     folder = data_dir("sf0.01")
     sales, store = tables.store_sales_rows(spark, folder), tables.store_rows(spark, folder)
     got = run_report_requests(spark, requests_df(spark, REQUESTS), sales, store,
-                              os.path.join(scratch, "out"), batch_size=3)
+                              os.path.join(scratch, "out"))
     assert sorted((tuple(r) for r in got.collect()), key=repr) == expected(spark, sales, store,
                                                                           REQUESTS)
 
 
-def test_rerun_completes_without_duplicates(spark, scratch):
+def test_later_run_adds_only_new_requests(spark, scratch):
     folder = data_dir("sf0.001")
     sales, store = tables.store_sales_rows(spark, folder), tables.store_rows(spark, folder)
     out = os.path.join(scratch, "out")
-    # A first run that stopped after serving only some requests.
     run_report_requests(spark, requests_df(spark, REQUESTS[:3]), sales, store, out)
     got = run_report_requests(spark, requests_df(spark, REQUESTS), sales, store, out)
-    rows = [tuple(r) for r in got.collect()]
-    assert len(rows) == len(set(rows))
-    assert sorted(rows, key=repr) == expected(spark, sales, store, REQUESTS)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == expected(spark, sales, store,
+                                                                          REQUESTS)
+
+
+def test_rerun_replaces_what_a_stopped_run_left(spark, scratch):
+    folder = data_dir("sf0.001")
+    sales, store = tables.store_sales_rows(spark, folder), tables.store_rows(spark, folder)
+    out = os.path.join(scratch, "out")
+    run_report_requests(spark, requests_df(spark, REQUESTS[:3]), sales, store, out)
+    run_report_requests(spark, requests_df(spark, REQUESTS), sales, store, out)
+    # As if the second run had been stopped after its rows were written, but before the end.
+    second = version_path(out, 2)
+    os.remove(os.path.join(second, "_SUCCESS"))
+    os.makedirs(os.path.join(second, "_temporary", "0"))
+    assert {r["request_id"] for r in read_served(spark, out).collect()} == {1, 2, 3}
+    got = run_report_requests(spark, requests_df(spark, REQUESTS), sales, store, out)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == expected(spark, sales, store,
+                                                                          REQUESTS)
+
+
+def test_rerun_after_a_first_write_that_never_finished(spark, scratch):
+    folder = data_dir("sf0.001")
+    sales, store = tables.store_sales_rows(spark, folder), tables.store_rows(spark, folder)
+    out = os.path.join(scratch, "out")
+    os.makedirs(os.path.join(version_path(out, 1), "_temporary", "0"))
+    got = run_report_requests(spark, requests_df(spark, REQUESTS[:4]), sales, store, out)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == expected(spark, sales, store,
+                                                                          REQUESTS[:4])
+
+
+def test_only_invalid_requests_give_no_rows(spark, scratch):
+    folder = data_dir("sf0.001")
+    sales, store = tables.store_sales_rows(spark, folder), tables.store_rows(spark, folder)
+    got = run_report_requests(spark, requests_df(spark, REQUESTS[5:9]), sales, store,
+                              os.path.join(scratch, "out"))
+    assert got.columns == ["request_id", "report", "rank", "key", "net_profit", "quantity",
+                           "employees"]
+    assert got.count() == 0
 
 
 def test_clean_requests(spark):
@@ -96,13 +131,3 @@ def test_requests_of_some_kinds_over_a_narrow_span(spark, scratch):
                               os.path.join(scratch, "out"))
     assert sorted((tuple(r) for r in got.collect()), key=repr) == expected(spark, sales, store,
                                                                           rows)
-
-
-def test_batches_sized_by_estimated_rows(spark, scratch):
-    folder = data_dir("sf0.001")
-    sales, store = tables.store_sales_rows(spark, folder), tables.store_rows(spark, folder)
-    # A budget of a few requests' keys spreads the requests over several batches.
-    got = run_report_requests(spark, requests_df(spark, REQUESTS), sales, store,
-                              os.path.join(scratch, "out"), batch_rows=2_000)
-    assert sorted((tuple(r) for r in got.collect()), key=repr) == expected(spark, sales, store,
-                                                                          REQUESTS)

@@ -9,22 +9,22 @@ blocks and equi-joined with the block sums: no range join, no per-request
 scan.  Summing the joined rows per (request, key) gives the request's group
 totals, ranked with a window partitioned by request.
 
-The job runs in batches of requests.  A batch writes its result rows and a
-served mark for each of its requests in one write, so a rerun after a stop
-skips served requests and computes only the rest.
+A run serves all requests that no earlier run has finished, in one write to a
+folder of its own.  The folder holds the result rows and a mark for each
+request, and counts only once its write has finished: a rerun after a stop
+replaces it and serves the same requests anew.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_sum, total_text
 from tillroll.functions.render import ranking_line, store_line
 from tillroll.operators.aggregates import sum_employees_by_store
-from tillroll.session import cut_lineage, path_exists
+from tillroll.session import cut_lineage
+from tillroll.streaming.snapshots import latest_version, version_path, write_snapshot
 
 # Request report names and the kind of group each ranks.
 REPORT_KINDS = {
@@ -35,11 +35,10 @@ REPORT_KINDS = {
 }
 # Day keys are 32-bit, so 32 levels of blocks cover any range.
 LEVELS = 32
-# A request table exploded into at most this many blocks is broadcast to the join.
-BROADCAST_BLOCK_ROWS = 2_000_000
-# Estimated (request, key) total rows one batch of requests may produce.
-BATCH_ROWS = 200_000_000
-RESULT_COLUMNS = ["request_id", "report", "rank", "key", "net_profit", "quantity", "employees"]
+# Each request's groups are ranked in this many shares first, so no task sorts them all.
+RANK_SHARES = 64
+RESULT_SCHEMA = ("request_id bigint, report string, rank int, key bigint, "
+                 "net_profit decimal(28,2), quantity bigint, employees bigint")
 
 
 def clean_requests(requests: DataFrame) -> DataFrame:
@@ -143,43 +142,42 @@ def _parent_inside() -> Column:
 
 
 def request_blocks(requests: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """(request_id, kind, level, block): the canonical dyadic cover of each request's range."""
-    per_level = requests.select("request_id", _report_kind().alias("kind"), "start", "end",
+    """The canonical dyadic cover of each request's range.
+
+    Returns request_id, report, k, kind, level and block.
+    """
+    per_level = requests.select("request_id", "report", "k", _report_kind().alias("kind"),
+                                "start", "end",
                                 F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"))
     size = F.expr("shiftleft(CAST(1 AS BIGINT), level)")
     # Blocks inside the range at this level run from lo to hi.
     lo = F.ceil(F.col("start") / size).cast("bigint")
     hi = (F.floor((F.col("end") + 1) / size) - 1).cast("bigint")
     ends = per_level.where(lo <= hi).select(
-        "request_id", "kind", "start", "end", "level",
+        "request_id", "report", "k", "kind", "start", "end", "level",
         F.explode(F.array_distinct(F.array(lo, hi))).alias("block"))
     parent_inside = _parent_inside()
     top_level = F.col("level") == levels - 1
     return (ends.where(top_level | ~parent_inside)
-            .select("request_id", "kind", "level", "block"))
+            .select("request_id", "report", "k", "kind", "level", "block"))
 
 
-def request_totals(requests: DataFrame, blocks: DataFrame, broadcast_blocks: bool,
-                   levels: int = LEVELS) -> DataFrame:
-    """(request_id, key, net_profit, quantity): each request's group totals."""
-    cover = request_blocks(requests, levels)
-    if broadcast_blocks:
-        cover = F.broadcast(cover)
-    joined = blocks.join(cover, ["kind", "level", "block"])
-    return joined.groupBy("request_id", "key").agg(
+def request_totals(requests: DataFrame, blocks: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """(request_id, report, k, key, net_profit, quantity): each request's group totals."""
+    joined = blocks.join(request_blocks(requests, levels), ["kind", "level", "block"])
+    return joined.groupBy("request_id", "report", "k", "key").agg(
         F.sum("net_profit").cast("decimal(28,2)").alias("net_profit"),
         F.sum("quantity").alias("quantity"))
 
 
 def serve(requests: DataFrame, blocks: DataFrame, employees: DataFrame,
-          broadcast_blocks: bool, levels: int = LEVELS) -> DataFrame:
-    """The result rows of ``requests`` (already cleaned) in :data:`RESULT_COLUMNS`.
+          levels: int = LEVELS) -> DataFrame:
+    """The result rows of ``requests`` (already cleaned), as in :data:`RESULT_SCHEMA`.
 
     ``blocks`` must hold every level below ``levels``, and no request may be
     longer than ``2**levels - 1`` days.
     """
-    totals = request_totals(requests, blocks, broadcast_blocks, levels).join(
-        requests.select("request_id", "report", "k"), "request_id")
+    totals = request_totals(requests, blocks, levels)
     is_items = F.col("report") == "top_items_by_quantity"
     is_store_list = F.col("report") == "store_profit_employees"
     candidates = totals.where(
@@ -188,13 +186,20 @@ def serve(requests: DataFrame, blocks: DataFrame, employees: DataFrame,
            & (~is_store_list | (F.col("net_profit") != 0))))
     measure_order = F.when(is_items, F.col("quantity").cast("decimal(28,2)")).otherwise(
         F.col("net_profit"))
-    by_total = Window.partitionBy("request_id").orderBy(
-        F.when(is_store_list, F.col("key")).asc(), measure_order.desc(),
-        F.col("key").cast("string").asc())
-    ranked = candidates.withColumn("rank", F.row_number().over(by_total).cast("int")).where(
-        F.col("rank") <= F.col("k"))
-    with_staff = ranked.join(employees.withColumnRenamed("store_sk", "key"), "key", "left")
-    return with_staff.select(
+
+    def first_k(rows: DataFrame, *by: str) -> DataFrame:
+        order = Window.partitionBy("request_id", *by).orderBy(
+            F.when(is_store_list, F.col("key")).asc(), measure_order.desc(),
+            F.col("key").cast("string").asc())
+        return rows.withColumn("rank", F.row_number().over(order).cast("int")).where(
+            F.col("rank") <= F.col("k"))
+
+    shared = candidates.withColumn("share", F.pmod(F.xxhash64("key"), F.lit(RANK_SHARES)))
+    ranked = first_k(first_k(shared, "share"))
+    # Only store lists have rows to match, so other reports' keys aren't looked up.
+    staff = employees.select(F.lit("store_profit_employees").alias("report"),
+                             F.col("store_sk").alias("key"), "employees")
+    return ranked.join(staff, ["report", "key"], "left").select(
         "request_id", "report", "rank", "key",
         F.when(~is_items, F.col("net_profit")).alias("net_profit"),
         F.when(is_items, F.col("quantity")).alias("quantity"),
@@ -202,22 +207,18 @@ def serve(requests: DataFrame, blocks: DataFrame, employees: DataFrame,
         .alias("employees"))
 
 
-def estimated_rows(requests: DataFrame, blocks: DataFrame) -> int:
-    """An upper bound on the (request, key) totals ``requests`` produce.
-
-    Each request yields at most one row per key of its kind; the key counts
-    are one row per kind, so they are broadcast to the requests.
-    """
-    keys = (blocks.where(F.col("level") == 0).groupBy("kind")
-            .agg(F.countDistinct("key").alias("keys")))
-    row = (requests.select(_report_kind().alias("kind")).join(F.broadcast(keys), "kind")
-           .agg(F.sum("keys").alias("rows")).first())
-    return int(row["rows"] or 0)
+def _finished(spark: SparkSession, out: str) -> DataFrame:
+    """Result rows and marks of all finished runs under ``out``; marks have no rank."""
+    # A stopped run's folder is replaced by the next run, so none below the latest is unfinished.
+    runs = [version_path(out, n) for n in range(1, (latest_version(spark, out) or 0) + 1)]
+    if not runs:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    return spark.read.schema(RESULT_SCHEMA).parquet(*runs)
 
 
 def read_served(spark: SparkSession, out: str) -> DataFrame:
-    """Result rows written so far under ``out``."""
-    return spark.read.parquet(out).where(F.col("part") == "rows").select(*RESULT_COLUMNS)
+    """Result rows of all requests served so far under ``out``."""
+    return _finished(spark, out).where(F.col("rank").isNotNull())
 
 
 def request_lines(rows: DataFrame) -> DataFrame:
@@ -236,37 +237,19 @@ def request_lines(rows: DataFrame) -> DataFrame:
 
 
 def run_report_requests(spark: SparkSession, requests: DataFrame, sales: DataFrame,
-                        store: DataFrame, out: str, batch_size: int = 100_000,
-                        batch_rows: int = BATCH_ROWS) -> DataFrame:
+                        store: DataFrame, out: str) -> DataFrame:
     """Serve every distinct valid request into ``out`` and return all result rows.
 
-    Requests already served under ``out`` by an earlier, stopped run are
-    skipped.  The rest run in as few batches as keep each to about
-    ``batch_size`` requests and about ``batch_rows`` estimated group totals,
-    so many small requests share one job and large ones are spread out.
+    Requests that an earlier run under ``out`` has finished are skipped.
     """
-    pending = clean_requests(requests)
-    if path_exists(spark, out):
-        served = (spark.read.parquet(out).where(F.col("part") == "served")
-                  .select("request_id").distinct())
-        pending = pending.join(served, "request_id", "left_anti")
-    pending = cut_lineage(pending)
-    count = pending.count()
-    if count:
+    served = _finished(spark, out).select("request_id").distinct()
+    pending = cut_lineage(clean_requests(requests).join(served, "request_id", "left_anti"))
+    if not pending.isEmpty():
         kinds, days, levels = request_span(pending)
         blocks = cut_lineage(block_sums(daily_sums_by_key(sales, kinds, days), levels))
-        employees = cut_lineage(sum_employees_by_store(store.select("s_store_sk",
-                                                                    "s_number_employees"))
-                                .withColumnRenamed("s_store_sk", "store_sk"))
-        batches = min(count, max(1, math.ceil(count / batch_size),
-                                 math.ceil(estimated_rows(pending, blocks) / batch_rows)))
-        batch_of = F.pmod(F.xxhash64("request_id"), F.lit(batches))
-        for b in range(batches):
-            batch = pending.where(batch_of == b)
-            n_blocks = request_blocks(batch, levels).count()
-            rows = serve(batch, blocks, employees, n_blocks <= BROADCAST_BLOCK_ROWS, levels)
-            marks = batch.select("request_id", F.lit("served").alias("part"))
-            (rows.withColumn("part", F.lit("rows"))
-             .unionByName(marks, allowMissingColumns=True)
-             .write.mode("append").partitionBy("part").parquet(out))
+        employees = sum_employees_by_store(store.select("s_store_sk", "s_number_employees")
+                                           ).withColumnRenamed("s_store_sk", "store_sk")
+        marks = pending.select("request_id")
+        write_snapshot(serve(pending, blocks, employees, levels).unionByName(
+            marks, allowMissingColumns=True), out, (latest_version(spark, out) or 0) + 1)
     return read_served(spark, out)
