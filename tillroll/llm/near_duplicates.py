@@ -90,11 +90,12 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
 def _links(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough links (a, b) between distinct sets to connect all that are linked."""
     listed = described.select("same", F.explode("signatures").alias("token"))
-    shared = listed.groupBy("token").count().where("count > 1").select("token")
+    shared = listed.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     tokens = saved(listed.join(shared, "token").distinct(), "tokens")
 
-    # Similar documents tend to have the same smallest token.
-    near = tokens.groupBy("same").agg(F.min("token").alias("near"))
+    # Similar documents tend to have the same most frequent token, so that the
+    # relatives of a document are in few groups.
+    near = tokens.groupBy("same").agg(F.max(F.struct("n", "token"))["token"].alias("near"))
     sizes = near.groupBy("near").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("blocks"))
     groups = saved(near.join(sizes, "near").select("same", F.xxhash64(
         "near", F.pmod(F.xxhash64("same"), "blocks")).alias("group")), "groups")
