@@ -75,7 +75,7 @@ def test_ids_equal_those_of_the_tokenizer_libraries():
     for text, ids in zip(ODD_TEXTS, own.encode(ODD_TEXTS)):
         assert token_ids(text, tokenizer_path("byte_bpe_50k.tiktoken")).tolist() == whole.encode(
             text, add_special_tokens=False).ids
-        assert ids == model.encode(text)
+        assert ids.tolist() == model.encode(text)
 
 
 def test_pieces_restore_every_text(spark):

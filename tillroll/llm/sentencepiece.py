@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,24 +39,31 @@ class PieceEncoder:
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         special = {i for i in range(len(pieces))
                    if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
-        self.pieces = pieces
         self.bytes = {int(pieces[i][3:5], 16): i for i in special if model.is_byte(i)}
+        self._letters = [piece.replace(MARK, " ").encode() for piece in pieces]
+        for value, i in self.bytes.items():
+            self._letters[i] = bytes([value])
         self._ids = {p: i for i, p in enumerate(pieces) if i not in special}
         self._scores = {p: model.get_score(i) for p, i in self._ids.items()}
-        self._longest = max(map(len, self._ids))
+        lengths: dict[str, set[int]] = {}
+        for piece in self._ids:
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        # Lengths of the pieces that end in the same two letters, longest first.
+        self._lengths = {end: sorted(found - {1}, reverse=True) for end, found in lengths.items()}
         self._keep = keep
         self._fit: dict[tuple[str, str], bool] = {}
-        self._words: dict[str, list[int]] = {}
+        self._words: dict[str, bytes] = {}  # each word's ids as 32-bit integers
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; the text's start is marked like that of any word."""
         split = [_MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         known = self._words
         if len(known) > self._keep:
             known.clear()
             self._fit.clear()
-        self._walk(sorted({word for words in split for word in words}.difference(known)))
-        return [[i for word in words for i in known[word]] for words in split]
+        self._walk(sorted(set().union(*split).difference(known)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+                for words in split]
 
     def _walk(self, words: list[str]) -> None:
         """Encode sorted words, each from the last letter it shares with the one before."""
@@ -64,11 +72,13 @@ class PieceEncoder:
             same = len(os.path.commonprefix([before, word]))
             del last[same + 1:]
             for end in range(same + 1, len(word) + 1):
-                for start in range(max(0, end - self._longest), end):
-                    piece = word[start:end]
-                    if (piece in self._ids or end - start == 1) and self._fits(last[start], piece):
+                for length in self._lengths.get(word[max(0, end - 2):end], ()):
+                    piece = word[end - length:end] if length <= end else ""
+                    if piece in self._ids and self._fits(last[end - length], piece):
                         last.append(piece)
                         break
+                else:  # a letter by itself fits when no longer piece does
+                    last.append(word[end - 1])
             ids, end = [], len(word)
             while end:
                 piece = last[end]
@@ -76,7 +86,8 @@ class PieceEncoder:
                 ids.append([own] if own is not None else [
                     self.bytes[b] for b in piece.encode("utf-8", "replace")])
                 end -= len(piece)
-            self._words[word] = [i for part in reversed(ids) for i in part]
+            self._words[word] = np.array(
+                [i for part in reversed(ids) for i in part], np.int32).tobytes()
             before = word
 
     def _fits(self, left: str, right: str) -> bool:
@@ -87,21 +98,23 @@ class PieceEncoder:
         return self._fit[key]
 
     def _merged(self, letters: str) -> list[str]:
-        parts = list(letters)
-        while len(parts) > 1:
-            score, at = max((self._scores.get(a + b, float("-inf")), -i)
-                            for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == float("-inf"):
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        def gain(at: int) -> float:
+            return self._scores.get(parts[at] + parts[at + 1], never)
+
+        parts, never = list(letters), float("-inf")
+        gains = [gain(at) for at in range(len(parts) - 1)]
+        while gains and (best := max(gains)) != never:
+            at = gains.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del gains[at]
+            for beside in range(max(0, at - 1), min(at + 1, len(gains))):
+                gains[beside] = gain(beside)
         return parts
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the mark at its start."""
-        values = {i: b for b, i in self.bytes.items()}
-        data = b"".join([bytes([values[i]]) if i in values else self.pieces[i].encode()
-                         for i in ids])
-        return data.decode("utf-8", "replace").replace(MARK, " ")[1:]
+        data = b"".join(map(self._letters.__getitem__, ids.tolist()))
+        return data.decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=2)
@@ -137,6 +150,7 @@ def decode_texts(encoded: DataFrame, model: str | None = None) -> DataFrame:
     @F.pandas_udf("string")
     def decode(lists: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in lists:
-            yield pd.Series([piece_encoder(path).decode([] if i is None else i) for i in batch])
+            yield pd.Series([piece_encoder(path).decode(
+                np.empty(0, np.int32) if i is None else i) for i in batch])
 
     return encoded.withColumn("text", decode("ids")).drop("ids")
