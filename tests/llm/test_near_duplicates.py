@@ -86,3 +86,22 @@ def test_repeated_passages_are_found_wherever_they_begin(spark):
         gone = dict(again).get(doc_id, 0)
         assert len((left[doc_id] or "").split()) == len((text or "").split()) - gone
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_are_found_if_an_earlier_document_has_a_part_of_them(spark):
+    draw = random.Random(4)
+
+    def words(n):
+        return [f"{draw.choice('bcdfg')}{draw.randint(0, 99999)}" for _ in range(n)]
+
+    rows, again = [], set()
+    for i in range(0, 120, 3):
+        passage = words(60)
+        part = passage[30:] if i % 2 else passage[:30]
+        rows += [(i, " ".join(words(40) + part + words(40) + part)),
+                 (i + 1, " ".join(words(40) + passage + words(40))),
+                 (i + 2, " ".join(words(7) + passage + words(40)))]
+        again.add((i + 2, 7, 60, i + 1))
+    got = repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(3)).select(
+        "doc_id", "start_word", "n_words", "source_id")
+    assert set(map(tuple, got.collect())) == again

@@ -5,6 +5,10 @@ does for a whole text.  A passage has several such stretches, each a band of
 its own, so documents that share it collide on one of them even if some words
 differ or it stands in the middle of other text.  Colliding stretches are laid
 side by side and compared word by word.
+
+Verbatim passages don't depend on which two documents are laid side by side:
+where all stretches are known from other documents, every run of words of the
+least length is looked up in all of them.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -36,7 +40,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     every passage is never listed.  Passages may differ in a few words as long
     as the Jaccard similarity of their 5-word shingles is 0.8 or more.  Returns
     doc_id, start_word, n_words, source_id (an earlier document with the
-    passage) and cluster_id (the smallest doc_id among all documents linked by
+    passage, or with the longest part of it) and cluster_id (the smallest doc_id among all documents linked by
     passages).  Rows with a null text or doc_id have no passages; rows that
     share a doc_id aren't compared with each other.
     """
@@ -57,7 +61,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     pair = ["doc_id", "source_id", "shift"]
     same = saved(here.join(there, pair).mapInPandas(
         lambda batches: _compare(batches, least_words),
-        "doc_id long, source_id long, start_word int, end_word int"), "same")
+        "doc_id long, source_id long, start_word int, end_word int").unionByName(
+        _verbatim(rows, stretches.join(first, "hash"), least_words)), "same")
     clusters = connected_components(same.select(F.col("doc_id").alias("a"),
                                                 F.col("source_id").alias("b")))
     # A document has at most a few passages for each of its own stretches.
@@ -76,11 +81,16 @@ def _merged(spans: str):
         out = []
         for rows in lists:
             kept: list[dict] = []
+            longest = 0
             for row in rows:
+                length = row["end_word"] - row["start_word"]
                 if kept and row["start_word"] <= kept[-1]["end_word"]:
                     kept[-1]["end_word"] = max(kept[-1]["end_word"], row["end_word"])
+                    if length > longest:
+                        kept[-1]["source_id"], longest = row["source_id"], length
                 else:
                     kept.append(dict(row))
+                    longest = length
             out.append(kept)
         return pd.Series(out)
 
@@ -108,6 +118,48 @@ def _smallest_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "at": np.concatenate(places)})
 
 
+def _verbatim(rows: DataFrame, shared: DataFrame, least_words: int) -> DataFrame:
+    """Where documents have the same ``least_words`` words or more as an earlier one.
+
+    ``shared`` has the stretch hashes (doc_id, hash) that other documents have
+    too.  A run of words with any other stretch stands in one document only.
+    """
+    stretches = max(0, least_words - SHINGLE - STRETCH + 2)
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids, hashes, places = [], [], []
+            for doc_id, text, known in zip(batch["doc_id"], batch["text"], batch["known"]):
+                shingles = shingle_hashes(text, SHINGLE)
+                if len(shingles) < max(STRETCH, least_words - SHINGLE + 1):
+                    continue
+                smallest = np.lib.stride_tricks.sliding_window_view(shingles, STRETCH).min(axis=1)
+                count = np.cumsum(np.r_[0, np.isin(smallest.view(np.int64), known)])
+                at = np.flatnonzero(count[stretches:] - count[:len(count) - stretches] == stretches)
+                if len(at):
+                    whole = shingle_hashes(text, least_words)
+                    at = at[at < len(whole)]
+                    ids.append(np.full(len(at), doc_id))
+                    hashes.append(whole[at].view(np.int64))
+                    places.append(at.astype(np.int32))
+            if ids:
+                yield pd.DataFrame({"doc_id": np.concatenate(ids), "hash": np.concatenate(hashes),
+                                    "at": np.concatenate(places)})
+
+    known = shared.groupBy("doc_id").agg(F.collect_set("hash").alias("known"))
+    found = saved(rows.join(known, "doc_id").select("doc_id", "text", "known").mapInPandas(
+        runs, "doc_id long, hash long, at int"), "runs")
+    earliest = found.groupBy("hash").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where(
+        "source_id < last").select("hash", "source_id")
+    # Runs that begin at one word after another are one passage.
+    nth = F.dense_rank().over(Window.partitionBy("doc_id", "source_id").orderBy("at"))
+    return found.join(earliest, "hash").where("doc_id > source_id").withColumn(
+        "passage", F.col("at") - nth).groupBy("doc_id", "source_id", "passage").agg(
+        F.min("at").alias("start_word"), (F.max("at") + least_words).alias("end_word")).drop(
+        "passage")
+
+
 def _words_between(rows: DataFrame, beside: DataFrame, side: int) -> DataFrame:
     """Hashes of the words of document ``of`` that lie beside the other document's.
 
