@@ -105,3 +105,24 @@ def test_passages_are_found_if_an_earlier_document_has_a_part_of_them(spark):
     got = repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(3)).select(
         "doc_id", "start_word", "n_words", "source_id")
     assert set(map(tuple, got.collect())) == again
+
+
+def test_paragraphs_with_added_or_missing_words_are_found(spark):
+    draw = random.Random(5)
+
+    def words(n):
+        return [f"{draw.choice('bcdfg')}{draw.randint(0, 99999)}" for _ in range(n)]
+
+    base = words(98)
+    edits = {2: base[:49] + ["new"] + base[49:], 3: base[:49] + base[50:],
+             4: base[:47] + ["x", "y", "z"] + base[50:]}
+    rows = [(1, " ".join(words(20)) + "\n" + " ".join(base))]
+    rows += [(i, " ".join(words(7)) + "\n" + " ".join(p) + "\n" + " ".join(words(9)))
+             for i, p in edits.items()]
+    # Short lines up to a blank line are one paragraph.
+    rows.append((5, "\n".join(" ".join(edits[2][i:i + 10]) for i in range(0, 99, 10)) + "\n\nend"))
+    # Less than 0.8 alike.
+    rows.append((6, " ".join(w if i % 20 else "other" for i, w in enumerate(base))))
+    got = repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    assert sorted(map(tuple, got.collect())) == [
+        (2, 7, 99, 1, 1), (3, 7, 97, 1, 1), (4, 7, 98, 1, 1), (5, 0, 99, 1, 1)]

@@ -10,7 +10,7 @@ document by their whole shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,7 +42,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     part, and names a component only if all its doc_ids are null.
     """
     described = saved(_described(docs, words), "signatures")
-    links = _links(docs, described, words, percent)
+    links, _ = links_between(
+        described, lambda groups: _sets(docs, described, groups, words), percent)
     found = connected_components(links)
     rows = described.select("doc_id", "n_shingles", "same").join(
         found.withColumnRenamed("node", "same"), "same", "left").withColumn(
@@ -87,8 +88,15 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, same long, signatures array<long>")
 
 
-def _links(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
-    """Enough links (a, b) between distinct sets to connect all that are linked."""
+def links_between(described: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
+                  percent: int) -> tuple[DataFrame, DataFrame]:
+    """Enough links (a, b) between distinct sets to connect all that are linked, and the sets.
+
+    ``described`` is (same, signatures), and ``sets_of`` returns (same, shingles)
+    for the sets of a table.  If it also returns ``first``, where a set stands
+    first, the links of each set include one with the linked set that stands
+    before all others.
+    """
     listed = described.select("same", F.explode("signatures").alias("token"))
     shared = listed.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     tokens = saved(listed.join(shared, "token").distinct(), "tokens")
@@ -110,13 +118,15 @@ def _links(docs: DataFrame, described: DataFrame, words: int, percent: int) -> D
         "block", F.pmod(F.xxhash64("same"), "blocks")), "queries")
     opened = queries.select("group", "block").distinct()
 
-    sets = saved(_sets(docs, described, groups, words), "sets")
+    sets = saved(sets_of(groups), "sets")
+    first = [c for c in sets.columns if c == "first"]
+    member_first = [F.col(c).alias("member_first") for c in first]
     members = sets.join(groups, "same").join(opened, "group").select(
         F.col("group").alias("of"), F.col("block").alias("part"), F.col("same").alias("member"),
-        F.col("shingles").alias("set"))
-    asked = sets.join(queries, "same").select("group", "block", "same", "shingles")
+        F.col("shingles").alias("set"), *member_first)
+    asked = sets.join(queries, "same").select("group", "block", "same", "shingles", *first)
     return asked.groupBy("group", "block").cogroup(members.groupBy("of", "part")).applyInPandas(
-        lambda a, b: _compare(a, b, percent), "a long, b long")
+        lambda a, b: _compare(a, b, percent), "a long, b long"), sets
 
 
 def _sets(docs: DataFrame, described: DataFrame, groups: DataFrame, words: int) -> DataFrame:
@@ -137,7 +147,10 @@ def _sets(docs: DataFrame, described: DataFrame, groups: DataFrame, words: int)
 
 
 def _compare(queries: pd.DataFrame, members: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links between queries and members, without those that close a circle."""
+    """Links between queries and members, without those that close a circle.
+
+    If it is given where they stand first, the link of each with the first of its partners stays.
+    """
     links: list[tuple[int, int]] = []
     if len(queries) and len(members):
         owner = np.repeat(np.arange(len(members)), members["set"].map(len))
@@ -146,6 +159,9 @@ def _compare(queries: pd.DataFrame, members: pd.DataFrame, percent: int) -> pd.D
         union, owner = union[order], owner[order]
         member_sizes = members["set"].map(len).to_numpy()
         ids = members["member"].to_numpy()
+        firsts = members["member_first"].to_numpy() if "member_first" in members else None
+        before = np.full(len(ids), np.iinfo(np.int64).max)
+        partner = ids.copy()
         root: dict[int, int] = {}
 
         def top(node: int) -> int:
@@ -154,7 +170,8 @@ def _compare(queries: pd.DataFrame, members: pd.DataFrame, percent: int) -> pd.D
                 node = up
             return node
 
-        for same, shingles in zip(queries["same"], queries["shingles"]):
+        for same, shingles, first in zip(queries["same"], queries["shingles"],
+                                         queries.get("first", queries["same"])):
             low, high = np.searchsorted(union, shingles), np.searchsorted(union, shingles, "right")
             counts = high - low
             places = np.repeat(high - np.cumsum(counts), counts) + np.arange(counts.sum())
@@ -165,6 +182,11 @@ def _compare(queries: pd.DataFrame, members: pd.DataFrame, percent: int) -> pd.D
                 if a != b:
                     root[a] = b
                     links.append((same, other))
+            if firsts is not None and (linked := linked & (ids != same)).any():
+                links.append((same, ids[linked][firsts[linked].argmin()]))
+                earlier = linked & (first < before)
+                before[earlier], partner[earlier] = first, same
+        links += [(a, b) for a, b in zip(ids, partner) if a != b]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 

@@ -9,6 +9,9 @@ side by side and compared word by word.
 Verbatim passages don't depend on which two documents are laid side by side:
 where all stretches are known from other documents, every run of words of the
 least length is looked up in all of them.
+
+Paragraphs with added, missing or other words are found by banded MinHash, and
+those that collide are compared by their whole sets of shingles.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.shingles import shingle_hashes, word_hashes
+from tillroll.llm.near_duplicates import links_between
+from tillroll.llm.shingles import mixed, shingle_hashes, word_hashes
 from tillroll.llm.storage import saved, whole_texts
 
 LEAST_WORDS = 50
@@ -30,6 +34,10 @@ SHINGLE = 5
 STRETCH = 24
 SIMILAR = 0.8
 REGIONS = 200
+BANDS = 24
+ROWS = 3
+_FACTORS = np.random.default_rng(7).integers(2**62, 2**63, BANDS * ROWS, dtype=np.uint64) * \
+    np.uint64(2) + np.uint64(1)
 _WORD = re.compile(r"[^\t-\r ]+")
 
 
@@ -37,8 +45,10 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     """The passages of at least ``least_words`` words that an earlier document has too.
 
     ``docs`` is (doc_id, text); earlier means a smaller doc_id, so one copy of
-    every passage is never listed.  Passages may differ in a few words as long
-    as the Jaccard similarity of their 5-word shingles is 0.8 or more.  Returns
+every passage is never listed.  All verbatim passages are found, and so are
+    paragraphs if the Jaccard similarity of their 5-word shingles is 0.8 or more
+    (one in 10**7 is missed at 0.8, fewer above).  Passages across paragraphs may
+    have some words replaced, but an added or missing word ends them.  Returns
     doc_id, start_word, n_words, source_id (an earlier document with the
     passage, or with the longest part of it) and cluster_id (the smallest doc_id among all documents linked by
     passages).  Rows with a null text or doc_id have no passages; rows that
@@ -63,8 +73,10 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         lambda batches: _compare(batches, least_words),
         "doc_id long, source_id long, start_word int, end_word int").unionByName(
         _verbatim(rows, stretches.join(first, "hash"), least_words)), "same")
-    clusters = connected_components(same.select(F.col("doc_id").alias("a"),
-                                                F.col("source_id").alias("b")))
+    paragraphs, links = _similar_paragraphs(rows, least_words)
+    same = same.unionByName(paragraphs)
+    clusters = connected_components(same.select(
+        F.col("doc_id").alias("a"), F.col("source_id").alias("b")).unionByName(links))
     # A document has at most a few passages for each of its own stretches.
     merged = same.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
         "start_word", "end_word", "source_id"))).alias("spans")).select(
@@ -160,6 +172,115 @@ def _verbatim(rows: DataFrame, shared: DataFrame, least_words: int) -> DataFrame
         "passage")
 
 
+def _similar_paragraphs(rows: DataFrame, least_words: int) -> tuple[DataFrame, DataFrame]:
+    """Paragraphs that are like one of an earlier document, and links (a, b) of documents.
+
+    The links connect all documents that have similar paragraphs.  Words at either
+    end of a paragraph that the earlier one lacks are left out, unless less than
+    ``least_words`` would remain.
+    """
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(doc_id, *paragraph) for doc_id, text in zip(batch["doc_id"], batch["text"])
+                     for paragraph in _paragraphs(text, least_words)]
+            if found:
+                out = pd.DataFrame(found, columns=["doc_id", "start_word", "end_word", "same",
+                                                   "signatures"])
+                out["signatures"] = list(_signatures(out["signatures"].to_list()).view(np.int64))
+                yield out
+
+    def sets_of(groups: DataFrame) -> DataFrame:
+        wanted = sets.join(groups, "same", "left_semi").groupBy("first").agg(
+            F.collect_set("same").alias("wanted"))
+        return rows.withColumnRenamed("doc_id", "first").join(wanted, "first").select(
+            "first", "text", "wanted").mapInPandas(
+            shingle, "same long, first long, shingles array<long>, ordered array<int>")
+
+    def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for first, text, wanted in zip(batch["first"], batch["text"], batch["wanted"]):
+                own = {row[2]: row for row in _paragraphs(text, least_words)}
+                ordered = shingle_hashes(text, SHINGLE).astype(np.uint32).view(np.int32)
+                for start, end, same, shingles in (own[s] for s in wanted if s in own):
+                    found.append((same, first, shingles.view(np.int64),
+                                  ordered[start:end - SHINGLE + 1]))
+            yield pd.DataFrame(found, columns=["same", "first", "shingles", "ordered"])
+
+    def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for row in batch.itertuples(index=False):
+                common = np.flatnonzero(np.isin(row.ordered, row.other))
+                lead, tail = common[0], len(row.ordered) - 1 - common[-1]
+                if len(row.ordered) + SHINGLE - 1 - lead - tail < least_words:
+                    lead = tail = 0
+                found.append((row.same, row.source_id, lead, tail))
+            yield pd.DataFrame(found, columns=["same", "source_id", "lead", "tail"])
+
+    paragraphs = saved(rows.mapInPandas(
+        describe, "doc_id long, start_word int, end_word int, same long, signatures array<long>"),
+        "paragraphs")
+    sets = saved(paragraphs.groupBy("same").agg(
+        F.min("doc_id").alias("first"), F.first("signatures").alias("signatures")), "distinct")
+    links, compared = links_between(sets, sets_of, round(100 * SIMILAR))
+    links = saved(links, "similar")
+    firsts = sets.select("same", "first")
+    ends = saved(links.join(firsts.toDF("a", "a_first"), "a").join(
+        firsts.toDF("b", "b_first"), "b"), "ends")
+    earliest = ends.select(F.col("a").alias("same"), F.struct(
+        F.col("b_first").alias("source_id"), F.col("b").alias("partner")).alias("source")).unionAll(
+        ends.select("b", F.struct("a_first", "a"))).groupBy("same").agg(
+        F.min("source").alias("source")).select("same", "source.*")
+    likes = earliest.join(compared.select("same", "ordered"), "same").join(
+        compared.select(F.col("same").alias("partner"), F.col("ordered").alias("other")),
+        "partner").select("same", "source_id", "ordered", "other").mapInPandas(
+        trim, "same long, source_id long, lead int, tail int")
+    repeated = paragraphs.join(likes, "same").where("source_id < doc_id").select(
+        "doc_id", "source_id", (F.col("start_word") + F.col("lead")).alias("start_word"),
+        (F.col("end_word") - F.col("tail")).alias("end_word"))
+    copies = paragraphs.join(firsts, "same").where("first < doc_id").select(
+        "doc_id", F.col("first").alias("source_id"), "start_word", "end_word")
+    repeated = saved(repeated.unionByName(copies), "repeated")
+    return repeated, ends.select(
+        F.col("a_first").alias("a"), F.col("b_first").alias("b"))
+
+
+def _paragraphs(text: str, least_words: int) -> list[tuple[int, int, int, np.ndarray]]:
+    """First word, end, set hash and shingle set of each paragraph of ``least_words`` or more.
+
+    A line is a paragraph.  Shorter lines are one together up to a blank line.
+    """
+    places, start, at, short = [], 0, 0, True
+    for line in [*text.encode("utf-8", "surrogatepass").split(b"\n"), b""]:
+        n = len(line.split())
+        if n >= least_words:
+            places.append((at, at + n))
+            short = False
+        elif not n:
+            if short and at - start >= least_words:
+                places.append((start, at))
+            start, short = at, True
+        at += n
+    shingles = shingle_hashes(text, SHINGLE) if places else None
+    found = []
+    for start, end in places:
+        own = np.unique(shingles[start:max(start, end - SHINGLE) + 1])
+        same = int(mixed(mixed(own).sum(keepdims=True)).view(np.int64)[0])
+        found.append((start, end, same, own))
+    return found
+
+
+def _signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of BANDS tokens for each set, from its smallest hashes."""
+    starts = np.cumsum([0, *map(len, sets[:-1])])
+    hashes = np.concatenate(sets)
+    smallest = np.array([np.minimum.reduceat(hashes * factor, starts) for factor in _FACTORS])
+    bands = mixed(smallest).reshape(BANDS, ROWS, -1) * _FACTORS[:ROWS, None]
+    return np.ascontiguousarray(
+        mixed(bands.sum(axis=1) + np.arange(BANDS, dtype=np.uint64)[:, None]).T)
+
+
 def _words_between(rows: DataFrame, beside: DataFrame, side: int) -> DataFrame:
     """Hashes of the words of document ``of`` that lie beside the other document's.
 
