@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (languages, licenses, near_duplicates, packing, quality,
-                          repeated_passages, sentencepiece, vector_search, warc)
+                          repeated_passages, sentencepiece, simhash, token_alignment,
+                          vector_search, warc, whitening)
 from tillroll.session import new_folder
 from tillroll.sources.tables import read_table
 
@@ -62,3 +63,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, from labels of two thirds of them."""
     return quality.score_held_out(read_table(spark, folder, "documents"),
                                   read_table(spark, folder, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align on every document."""
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"))
+
+
+def simhash_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash.simhash_groups(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 main components, whitened."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
