@@ -9,11 +9,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from tillroll.llm.byte_bpe import tokenizer_path
 from tillroll.llm.simhash import block_masks, close_pairs, simhash_groups
-from tillroll.llm.token_alignment import align_tokens
+from tillroll.llm.token_alignment import Aligner, align_tokens
 from tillroll.llm.whitening import eigenvectors, whiten
 
 WORDS = "the river Ran past an unpredictable straße 漢字 don't 1998 x1 naïve".split()
@@ -84,6 +86,16 @@ def test_alignment_matches_brute_force(spark, frequent):
     assert align_tokens(docs.limit(0)).count() == 0
 
 
+def test_large_groups_are_stored_by_distinct_pairs(monkeypatch):
+    files = tokenizer_path("byte_bpe_50k.tiktoken"), tokenizer_path("piece_bpe_32k.model")
+    texts = _texts(30) + ODD_TEXTS
+    small = Aligner(*files).aligned(pa.array(range(len(texts))), texts)
+    monkeypatch.setattr("tillroll.llm.token_alignment.LARGE", 1)
+    large = Aligner(*files, keep=10)
+    assert large.aligned(pa.array(range(len(texts))), texts).equals(small)
+    assert large.aligned(pa.array(range(len(texts))), texts).equals(small)
+
+
 def _simhash_by_hand(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []

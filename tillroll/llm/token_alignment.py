@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +29,8 @@ from tillroll.llm.storage import saved, whole_texts
 FREQUENT = 2**19
 # More ids than either tokenizer has: a pair of ids is kept as a * IDS + b.
 IDS = 2**21
+# Groups with more links than this are stored by distinct pairs.
+LARGE = 1000
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
             "pairs array<long>, times array<long>")
 
@@ -126,7 +127,7 @@ class Aligner:
     Windows stay in memory until they hold ``keep`` pairs; then the store starts anew.
     """
 
-    def __init__(self, byte_ranks: str, pieces: str, keep: int = 1_000_000):
+    def __init__(self, byte_ranks: str, pieces: str, keep: int = 3_000_000):
         import sentencepiece
 
         self._bytes = byte_level_bpe(byte_ranks)
@@ -138,13 +139,15 @@ class Aligner:
                    else model.id_to_piece(i).replace("▁", " ").encode() for i in range(n_b)]
         self._sizes = [np.array(list(map(len, t)), np.int64) for t in (self._a, self._b)]
         self._spaced = [np.array([w[:1] == b" " for w in t]) for t in (self._a, self._b)]
+        self._signed = [f"{i}{sign}" for sign in ",|;" for t in (self._a, self._b)
+                        for i in range(len(t))]
         self._keep = keep
         self._forget()
 
     def _forget(self) -> None:
         self._known: dict[tuple[bytes, bytes], int] = {}
         self._texts: list[str] = []
-        self._counts = array("q")  # groups, links and distinct pairs of each window
+        self._counts = array("q")  # groups, links and stored pairs of each window
         self._pairs, self._times = array("q"), array("q")
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -166,20 +169,19 @@ class Aligner:
         # Texts begin with a space, so each begins a window of its own.
         to = np.searchsorted(first, np.cumsum(n_a))
         at = np.concatenate([[0], to[:-1]])
-        groups = [";".join(map(self._texts.__getitem__, numbers[i:j])) for i, j in zip(at, to)]
+        groups = ["".join(map(self._texts.__getitem__, numbers[i:j]))[:-1] for i, j in zip(at, to)]
         numbers = np.array(numbers, np.int64)
         row = np.repeat(np.arange(len(texts)), to - at)
-        counts = np.array(self._counts).reshape(-1, 3)
+        counts = np.array(self._counts, np.int64).reshape(-1, 3)
         sums = np.zeros((len(texts), 2), np.int64)
         np.add.at(sums, row, counts[numbers, :2])
 
         # The pairs of all windows, then summed within each text.
-        sizes, ends = counts[:, 2], np.cumsum(counts[:, 2])
-        n = sizes[numbers]
-        place = np.repeat(ends[numbers] - np.cumsum(n), n) + np.arange(n.sum())
-        keys = np.repeat(row, n) * IDS**2 + np.array(self._pairs)[place]
+        n = counts[numbers, 2]
+        place = _ranges((np.cumsum(counts[:, 2]) - counts[:, 2])[numbers], n)
+        keys = np.repeat(row, n) * IDS**2 + np.frombuffer(self._pairs, np.int64)[place]
         order = np.argsort(keys)
-        keys, times = keys[order], np.array(self._times)[place][order]
+        keys, times = keys[order], np.frombuffer(self._times, np.int64)[place][order]
         starts = np.flatnonzero(np.diff(keys, prepend=-1))
         pairs = keys[starts]
         offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) * IDS**2).astype(np.int32)
@@ -200,41 +202,69 @@ class Aligner:
         ends_a, ends_b = (np.cumsum(sizes[ids]) for sizes, ids in zip(self._sizes, (a, b)))
         after = np.zeros(ends_a[-1] + 1, np.int64)  # the B token that follows a B token's end
         after[ends_b] = np.arange(1, len(b) + 1)
-        next_b = after[ends_a[:-1]]
-        cut = np.flatnonzero((next_b > 0) & self._spaced[0][a[1:]])
-        cut = cut[self._spaced[1][b[next_b[cut]]]]
-        from_a = np.concatenate([[0], cut + 1])
-        from_b = np.concatenate([[0], next_b[cut]])
-        raw_a, raw_b, known, numbers = a.tobytes(), b.tobytes(), self._known, []
-        to_a, to_b = (4 * np.append(x[1:], len(ids)) for x, ids in ((from_a, a), (from_b, b)))
-        for i, j, k, m in zip((4 * from_a).tolist(), to_a.tolist(), (4 * from_b).tolist(),
-                              to_b.tolist()):
+        cut = np.flatnonzero(after[ends_a])
+        groups = np.array([np.append(0, cut + 1), np.append(0, after[ends_a[cut]])])
+        spaced = self._spaced[0][a[groups[0, :-1]]] & self._spaced[1][b[groups[1, :-1]]]
+        bounds = np.append(np.flatnonzero(spaced), len(cut))
+
+        raw_a, raw_b, known, numbers, fresh = a.tobytes(), b.tobytes(), self._known, [], []
+        at_a, at_b = (4 * groups[:, bounds]).tolist()
+        for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:]):
             key = raw_a[i:j], raw_b[k:m]
             number = known.get(key)
-            numbers.append(self._align(key) if number is None else number)
-        return numbers, from_a
-
-    def _align(self, key: tuple[bytes, bytes]) -> int:
-        """Store the groups and pairs of a window, and return its number."""
-        a, b = (np.frombuffer(ids, np.int32) for ids in key)
-        ends_a, ends_b = (np.cumsum(sizes[ids]) for sizes, ids in zip(self._sizes, (a, b)))
-        _, cut_a, cut_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        a, b, i, j, links = a.tolist(), b.tolist(), 0, 0, 0
-        texts, pairs = [], Counter()
-        for k, m in zip((cut_a + 1).tolist(), (cut_b + 1).tolist()):
-            texts.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-            links += (k - i) * (m - j)
-            others = Counter(b[j:m]).items()
-            for x, times in Counter(a[i:k]).items():
-                for y, also in others:
-                    pairs[x * IDS + y] += times * also
-            i, j = k, m
-        self._texts.append(";".join(texts))
-        self._counts.extend((len(texts), links, len(pairs)))
-        self._pairs.extend(pairs.keys())
-        self._times.extend(pairs.values())
-        self._known[key] = len(self._known)
-        return self._known[key]
+            if number is None:
+                number = known[key] = len(known)
+                fresh.append(len(numbers))
+            numbers.append(number)
+        if fresh:
+            fresh = np.array(fresh)
+            self._align(a, b, groups, bounds[fresh], bounds[fresh + 1] - bounds[fresh])
+        return numbers, groups[0, bounds[:-1]]
+
+    def _align(self, a: np.ndarray, b: np.ndarray, groups: np.ndarray, first: np.ndarray,
+               n: np.ndarray) -> None:
+        """Store the text and pairs of new windows, each of the ``n`` groups from ``first`` on."""
+        chosen = _ranges(first, n)
+        (from_a, from_b), (n_a, n_b) = groups[:, chosen], np.diff(groups)[:, chosen]
+
+        # A group's text is its A tokens, then its B tokens, each with the sign after it.
+        n_both, offset = n_a + n_b, len(self._a)
+        place = _ranges(np.zeros_like(n_both), n_both)
+        rest = np.repeat(n_a, n_both) - place  # above zero for A tokens
+        ids = np.where(rest > 0, a[np.minimum(np.repeat(from_a, n_both) + place, len(a) - 1)],
+                       b[np.maximum(np.repeat(from_b, n_both) - rest, 0)] + offset)
+        last = np.cumsum(n_both) - 1
+        ids[rest == 1] += len(self._signed) // 3
+        ids[last] += len(self._signed) // 3 * 2
+        signed = list(map(self._signed.__getitem__, ids.tolist()))
+        ends = (last[np.cumsum(n) - 1] + 1).tolist()
+        self._texts += ["".join(signed[i:j]) for i, j in zip([0, *ends], ends)]
+
+        window, links = np.repeat(np.arange(len(n)), n), n_a * n_b
+        large = links > LARGE
+        n_small = np.where(large, 0, links)
+        place = _ranges(np.zeros_like(n_small), n_small)
+        x, y = np.divmod(place, np.repeat(n_b, n_small))
+        pairs = [a[np.repeat(from_a, n_small) + x] * np.int64(IDS) + b[np.repeat(
+            from_b, n_small) + y]]
+        times, owner = [np.ones(len(place), np.int64)], [np.repeat(window, n_small)]
+        for g in np.flatnonzero(large):
+            x, n_x = np.unique(a[from_a[g]:from_a[g] + n_a[g]], return_counts=True)
+            y, n_y = np.unique(b[from_b[g]:from_b[g] + n_b[g]], return_counts=True)
+            pairs.append(np.add.outer(x * np.int64(IDS), y).ravel())
+            times.append(np.outer(n_x, n_y).ravel())
+            owner.append(np.full(len(pairs[-1]), window[g]))
+        owner = np.concatenate(owner)
+        order = np.argsort(owner, kind="stable")
+        self._pairs.frombytes(np.concatenate(pairs)[order].tobytes())
+        self._times.frombytes(np.concatenate(times)[order].tobytes())
+        self._counts.frombytes(np.stack([n, np.add.reduceat(links, np.cumsum(n) - n), np.bincount(
+            owner, minlength=len(n))], axis=1).tobytes())
+
+
+def _ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """``n`` whole numbers from ``first`` on for each entry, one after the other."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
 @lru_cache(maxsize=2)
