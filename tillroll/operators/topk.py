@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+def first_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """The first max(k, 0) rows in ``order``.  Adds ``rank``."""
     k = max(int(k), 0)
     top = df.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -22,9 +23,9 @@ def top_k_by_total(df: DataFrame, key: str, total: str, k: int) -> DataFrame:
 
     ``'10'`` sorts before ``'9'``, as the key text does.  Adds ``rank``.
     """
-    return _ranked(df, [F.col(total).desc(), F.col(key).cast("string").asc()], k)
+    return first_k(df, [F.col(total).desc(), F.col(key).cast("string").asc()], k)
 
 
 def first_k_by_key(df: DataFrame, key: str, k: int) -> DataFrame:
     """The first max(k, 0) rows by ascending numeric key.  Adds ``rank``."""
-    return _ranked(df, [F.col(key).asc()], k)
+    return first_k(df, [F.col(key).asc()], k)

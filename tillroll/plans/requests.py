@@ -58,11 +58,12 @@ def clean_requests(requests: DataFrame) -> DataFrame:
 
 
 def daily_sums(sales: DataFrame, kinds: list[str] | None = None,
-               days: tuple[int, int] | None = None) -> DataFrame:
+               days: tuple[int, int] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """(kind, key, day, net_profit, quantity) summed per group and day, in one shuffle.
 
     ``kinds`` limits the groups to those requests use (default all three),
-    and ``days`` to an inclusive day span, filtered at the scan.
+    and ``days`` to an inclusive day span, filtered at the scan.  Columns named
+    in ``by`` split the groups further.
     """
     no_money = F.lit(None).cast("decimal(18,2)")
     no_units = F.lit(None).cast("bigint")
@@ -81,12 +82,12 @@ def daily_sums(sales: DataFrame, kinds: list[str] | None = None,
     dated = sales.where(F.col("ss_sold_date_sk").isNotNull())
     if days is not None:
         dated = dated.where(F.col("ss_sold_date_sk").between(days[0], days[1]))
-    stacked = (dated.select(F.col("ss_sold_date_sk").cast("bigint").alias("day"),
+    stacked = (dated.select(F.col("ss_sold_date_sk").cast("bigint").alias("day"), *by,
                             F.explode(rows).alias("g"))
-               .select("g.kind", "g.key", "day", "g.profit", "g.units"))
+               .select("g.kind", "g.key", "day", *by, "g.profit", "g.units"))
     counted = stacked.where(F.col("key").isNotNull()
                             & (F.col("profit").isNotNull() | F.col("units").isNotNull()))
-    return counted.groupBy("kind", "key", "day").agg(
+    return counted.groupBy("kind", "key", "day", *by).agg(
         exact_sum(F.col("profit")).alias("net_profit"), F.sum("units").alias("quantity"))
 
 
@@ -170,9 +171,8 @@ def request_totals(requests: DataFrame, blocks: DataFrame, levels: int = LEVELS)
         F.sum("quantity").alias("quantity"))
 
 
-def serve(requests: DataFrame, blocks: DataFrame, employees: DataFrame,
-          levels: int = LEVELS) -> DataFrame:
-    """The result rows of ``requests`` (already cleaned), as in :data:`RESULT_SCHEMA`.
+def ranked_totals(requests: DataFrame, blocks: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """(request_id, report, k, key, net_profit, quantity, rank) of each request's first k groups.
 
     ``blocks`` must hold every level below ``levels``, and no request may be
     longer than ``2**levels - 1`` days.
@@ -195,7 +195,15 @@ def serve(requests: DataFrame, blocks: DataFrame, employees: DataFrame,
             F.col("rank") <= F.col("k"))
 
     shared = candidates.withColumn("share", F.pmod(F.xxhash64("key"), F.lit(RANK_SHARES)))
-    ranked = first_k(first_k(shared, "share"))
+    return first_k(first_k(shared, "share")).drop("share")
+
+
+def serve(requests: DataFrame, blocks: DataFrame, employees: DataFrame,
+          levels: int = LEVELS) -> DataFrame:
+    """The result rows of ``requests`` (already cleaned), as in :data:`RESULT_SCHEMA`."""
+    ranked = ranked_totals(requests, blocks, levels)
+    is_items = F.col("report") == "top_items_by_quantity"
+    is_store_list = F.col("report") == "store_profit_employees"
     # Only store lists have rows to match, so other reports' keys aren't looked up.
     staff = employees.select(F.lit("store_profit_employees").alias("report"),
                              F.col("store_sk").alias("key"), "employees")

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import round_half_up_cents
 from tillroll.plans.reports import (RANKING_BY_KIND, employees_from_store_lines, rank_totals,
                                     store_report_rows)
 from tillroll.session import path_exists
-from tillroll.sources.totals_text import scan_totals, write_report
+from tillroll.sources.totals_text import scan_exact_totals, scan_totals, write_report
 
 
 def rerank_saved_totals(spark: SparkSession, totals_path: str, kind: str, k: int,
@@ -56,3 +57,21 @@ def join_saved_totals_with_employees(spark: SparkSession, totals_path: str,
     if report_path is not None:
         write_report(rows, "rank", report_path)
     return rows
+
+
+def compare_saved_totals(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
+    """(key, old_total, new_total, difference) for every key on which two totals folders differ.
+
+    Lines of one folder whose keys are the same number add up before they are
+    rounded to cents.  A folder without the key has a null total, which counts as
+    0 in the difference, new less old.  Both folders are summed in one shuffle.
+    """
+    stacked = scan_exact_totals(spark, old_path).withColumnRenamed("total", "old").unionByName(
+        scan_exact_totals(spark, new_path).withColumnRenamed("total", "new"),
+        allowMissingColumns=True)
+    sums = stacked.groupBy("key").agg(*[
+        round_half_up_cents(F.sum(side)).alias(f"{side}_total") for side in ("old", "new")])
+    zero = F.lit(0).cast("decimal(28,2)")
+    difference = F.coalesce("new_total", zero) - F.coalesce("old_total", zero)
+    return sums.where(~F.col("old_total").eqNullSafe(F.col("new_total"))).select(
+        "key", "old_total", "new_total", difference.cast("decimal(28,2)").alias("difference"))

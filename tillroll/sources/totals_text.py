@@ -40,10 +40,19 @@ def write_report(lines: DataFrame, order: str, path: str) -> None:
 def scan_totals(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read a totals folder back into (key bigint, total decimal(28,2)).
 
+    Totals are rounded to cents with halves upward: '1.2E7' is 12000000.00,
+    and -0.125 is -0.12.
+    """
+    return scan_exact_totals(spark, path).select(
+        "key", round_half_up_cents(F.col("total")).alias("total"))
+
+
+def scan_exact_totals(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read a totals folder into (key bigint, total) with the totals as written.
+
     Each non-empty line splits on runs of whitespace: an integer key
-    (leading zeros allowed) and a decimal or exponent total, rounded to
-    cents with halves upward ('1.2E7' is 12000000.00, -0.125 is -0.12).  A
-    line with fewer than two fields or non-numeric text fails the scan.
+    (leading zeros allowed) and a decimal or exponent total.  A line with
+    fewer than two fields or non-numeric text fails the scan.
     """
     lines = spark.read.text(path).where(F.col("value") != "")
     parts = F.filter(F.split(F.col("value"), r"\s+"), lambda t: t != "")
@@ -57,4 +66,4 @@ def scan_totals(spark: SparkSession, path: str | list[str]) -> DataFrame:
                             ).otherwise(exact).cast(READ_TOTAL_TYPE)
     return (lines.select("value", parts.alias("parts"))
             .select(parse_integer(F.get(F.col("parts"), 0), "bigint", "totals key").alias("key"),
-                    round_half_up_cents(checked).alias("total")))
+                    checked.alias("total")))

@@ -10,10 +10,14 @@ folder in the shared checkpoint location and return what they wrote.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import ingest, rankings, reports, totals
+from tillroll.plans import deliveries, ingest, rankings, reports, store_reports, totals
 from tillroll.plans.approx import approx_top_items_by_quantity as _approx_items
+from tillroll.plans.baskets import items_bought_together as _bought_together
+from tillroll.plans.outdated import find_outdated_reports as _outdated_reports
 from tillroll.plans.requests import request_lines as _request_lines
 from tillroll.plans.requests import run_report_requests as _run_requests
 from tillroll.session import new_folder, path_exists
@@ -25,6 +29,8 @@ from tillroll.sources.store_text import scan_store_text as _scan_store_text
 DEFAULT_K = 20
 DEFAULT_START = 2450815   # 1998-01-01
 DEFAULT_END = 2452640     # 2002-12-31
+# Reports count as served from the sales that had arrived by then.
+DEFAULT_AS_OF = datetime.datetime(2002, 1, 1)
 
 
 def top_stores_by_profit(spark: SparkSession, folder: str, k: int = DEFAULT_K,
@@ -214,10 +220,9 @@ def top_stores_from_store_day_summary(spark: SparkSession, folder: str, k: int =
 
 def storeless_day_profit_totals(spark: SparkSession, folder: str,
                                 out: str | None = None) -> DataFrame:
-    """Net profit per day of sales with no store, written as a Parquet table and read back."""
+    """Net profit per day of sales with no store: the table at ``out``, written if missing."""
     out = out or new_folder(spark, "storeless_day_profit_totals")
-    totals.storeless_day_profit_totals(tables.store_sales_rows(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out)
+    return _summary(spark, folder, out, totals.storeless_day_profit_totals)
 
 
 def top_days_from_store_day_summary(spark: SparkSession, folder: str, k: int = DEFAULT_K,
@@ -246,3 +251,57 @@ def top_items_from_item_day_summary(spark: SparkSession, folder: str, k: int = D
     """Top k items for a range, read from a written item-by-day summary table."""
     from tillroll.plans.summary import top_items_from_summary
     return top_items_from_summary(item_day_quantity_totals(spark, folder, summary), k, start, end)
+
+
+def items_bought_together(spark: SparkSession, folder: str, k: int = DEFAULT_K,
+                          start: int = DEFAULT_START, end: int = DEFAULT_END) -> DataFrame:
+    """Top k pairs of items by the number of receipts that hold both."""
+    return _bought_together(tables.store_sales_rows(spark, folder), k, start, end)
+
+
+def find_outdated_reports(spark: SparkSession, folder: str,
+                          as_of: datetime.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What sales that arrived after ``as_of`` changed in the requested reports."""
+    return _outdated_reports(spark, tables.report_requests(spark, folder),
+                             tables.store_sales_text(spark, folder), as_of)
+
+
+def load_latest_sales_files(spark: SparkSession, folder: str,
+                            table: str | None = None) -> DataFrame:
+    """Typed sales table in which a file's latest delivery replaces earlier ones."""
+    table = table or new_folder(spark, "latest_sales")
+    return deliveries.load_latest_sales_files(spark, tables.store_sales_text(spark, folder), table)
+
+
+def audit_sales_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """What every delivery of a landed sales file brought, and whether it was replaced."""
+    return deliveries.audit_sales_deliveries(tables.store_sales_text(spark, folder))
+
+
+def best_profit_run_per_store(spark: SparkSession, folder: str, start: int = DEFAULT_START,
+                              end: int = DEFAULT_END) -> DataFrame:
+    """Each store's span of consecutive days with the highest net profit."""
+    return store_reports.best_profit_run_per_store(tables.store_sales_rows(spark, folder),
+                                                   start, end)
+
+
+def profit_by_store_version(spark: SparkSession, folder: str, start: int = DEFAULT_START,
+                            end: int = DEFAULT_END) -> DataFrame:
+    """Net profit per store version in force on the day of sale, beside its employees."""
+    return store_reports.profit_by_store_version(tables.store_sales_rows(spark, folder),
+                                                 tables.store_rows(spark, folder), start, end)
+
+
+def profit_subtotals_by_market(spark: SparkSession, folder: str, start: int = DEFAULT_START,
+                               end: int = DEFAULT_END) -> DataFrame:
+    """Net profit by company, division, market, store and month, with all subtotals."""
+    return store_reports.profit_subtotals_by_market(tables.store_sales_rows(spark, folder),
+                                                    tables.store_rows(spark, folder), start, end)
+
+
+def store_scorecard_any_range(spark: SparkSession, folder: str, start: int = DEFAULT_START,
+                              end: int = DEFAULT_END, summary: str | None = None) -> DataFrame:
+    """Every store's receipts, profit and customers in a range, from a written daily summary."""
+    summary = summary or new_folder(spark, "store_day_scorecards")
+    return store_reports.store_scorecard(
+        _summary(spark, folder, summary, store_reports.store_day_scorecards), start, end)
