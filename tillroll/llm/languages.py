@@ -32,11 +32,17 @@ def _sequences(text: str) -> np.ndarray:
     return (codes * np.uint32(2654435761) >> np.uint32(18)).astype(np.int64)
 
 
+def language_code(declared: str) -> Column:
+    """A declared language in lower case without spaces around it; null if nothing is left."""
+    return F.nullif(F.trim(F.lower(declared)), F.lit(""))
+
+
 def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and the log-likelihood of each bucket in them, from all of ``docs``.
 
-    ``docs`` is (text, lang); rows without either are ignored.  The result has a
-    row per language and a column per bucket, whatever the number of texts.
+    ``docs`` is (text, lang); rows without either are ignored, and ``EN`` is the
+    same language as ``en``.  The result has a row per language and a column per
+    bucket, whatever the number of texts.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -48,7 +54,8 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
             at = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "bucket": at, "n": total[at]})
 
-    known = whole_texts(docs).where("text is not null and lang is not null").select("text", "lang")
+    known = whole_texts(docs).select("text", language_code("lang").alias("lang")).where(
+        "text is not null and lang is not null")
     rows = known.mapInPandas(count, "lang string, bucket int, n long").groupBy(
         "lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())
@@ -146,7 +153,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     language stay if they have one, and rows without a doc_id always stay.
     """
     found = identify(_documents(docs), *fit_languages(docs))
-    rejected = saved(found.where(
-        "doc_id is not null and (text_language is null or language <> declared)").select(
+    other = F.col("text_language").isNull() | (F.col("language") != language_code("declared"))
+    rejected = saved(found.where(F.col("doc_id").isNotNull() & other).select(
         "doc_id").distinct(), "rejected")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)

@@ -41,18 +41,23 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     with equal sets are linked, repeated rows included.  A null doc_id takes
     part, and names a component only if all its doc_ids are null.
     """
+    rows = _grouped(docs, words, percent)
+    first = rows.where("n_shingles > 0").groupBy("component").agg(
+        F.min("doc_id").alias("component_id"))
+    return rows.join(first, "component", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(
+            F.col("doc_id")).alias("component_id"))
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every row's doc_id, text_hash, n_shingles, and component: a number for linked sets."""
     described = saved(_described(docs, words), "signatures")
     links, _ = links_between(
         described, lambda groups: _sets(docs, described, groups, words), percent)
     found = connected_components(links)
-    rows = described.select("doc_id", "n_shingles", "same").join(
+    return described.select("doc_id", "text_hash", "n_shingles", "same").join(
         found.withColumnRenamed("node", "same"), "same", "left").withColumn(
         "component", F.coalesce("component", "same"))
-    first = rows.where("n_shingles > 0").groupBy("component").agg(
-        F.min("doc_id").alias("component_id"))
-    return rows.join(first, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(
-            F.col("doc_id")).alias("component_id"))
 
 
 def signatures(shingles: np.ndarray) -> np.ndarray:
@@ -74,18 +79,20 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, text_hash in zip(batch["doc_id"], batch["text"], batch["text_hash"]):
                 shingles = np.unique(shingle_hashes(text or "", words))
                 same = int(mixed(mixed(shingles).sum(keepdims=True)).view(np.int64)[0])
                 fresh = len(shingles) and same not in seen
                 seen.add(same)
-                rows.append((doc_id, len(shingles), same,
+                rows.append((doc_id, text_hash, len(shingles), same,
                              signatures(shingles).view(np.int64) if fresh else None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "signatures"]
-                               ).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "n_shingles", "same",
+                                              "signatures"]).astype({"doc_id": "Int64"})
 
-    return whole_texts(docs).select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        describe, "doc_id long, n_shingles long, same long, signatures array<long>")
+    return whole_texts(docs).select(
+        F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
+        describe,
+        "doc_id long, text_hash long, n_shingles long, same long, signatures array<long>")
 
 
 def links_between(described: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
@@ -193,19 +200,24 @@ def _compare(queries: pd.DataFrame, members: pd.DataFrame, percent: int) -> pd.D
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row for each group of near duplicates, with all its columns.
 
-    The row with the smallest doc_id stays.  Rows without a doc_id stay too, as
-    do all texts without words.
+    The row with the smallest doc_id stays.  Rows that share a doc_id are judged
+    each by its own text.  Rows without a doc_id stay, as do all texts without words.
     """
-    found = near_duplicates(docs, words, percent)
-    dropped = saved(found.where("n_shingles > 0 and component_id < doc_id").select(
-        "doc_id").distinct(), "dropped")
-    repeated = found.where("n_shingles > 0 and doc_id is not null").groupBy("doc_id").count().where(
-        "count > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = saved(repeated.join(dropped, "doc_id", "left_anti"), "repeated")
+    own = ["doc_id", "text_hash"]
+    rows = saved(_grouped(docs, words, percent).where(
+        "n_shingles > 0 and doc_id is not null").select(*own, "component"), "grouped")
+    kept = rows.groupBy("component").agg(F.min(F.struct(*own)).alias("kept"))
+    dropped = saved(rows.join(kept, "component").where(F.struct(*own) != F.col("kept")).select(
+        *own).distinct(), "dropped")
+    repeated = saved(rows.groupBy(*own).count().where("count > 1").join(
+        dropped, own, "left_anti").select(*own), "repeated")
+
+    # The names can't clash with columns of ``docs``.
+    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64("text")
+    marked = docs.select(F.struct(*docs.columns).alias("row"), doc_id.alias("doc_id"),
+                         text_hash.alias("text_hash")).join(dropped, own, "left_anti")
     if repeated.isEmpty():
-        return kept
-    order = Window.partitionBy("doc_id").orderBy(F.desc(F.length("text")), "text")
-    one = kept.join(repeated, "doc_id", "left_semi").withColumn(
-        "_nth", F.row_number().over(order)).where("_nth = 1").select(docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(one)
+        return marked.select("row.*")
+    nth = F.row_number().over(Window.partitionBy(*own).orderBy("doc_id"))
+    one = marked.join(repeated, own, "left_semi").withColumn("nth", nth).where("nth = 1")
+    return marked.join(repeated, own, "left_anti").select("row.*").unionAll(one.select("row.*"))
