@@ -8,8 +8,8 @@ states of the letters they have in common.
 
 from __future__ import annotations
 
-import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,11 +47,14 @@ class PieceEncoder:
         self._scores = {p: model.get_score(i) for p, i in self._ids.items()}
         lengths: dict[str, set[int]] = {}
         for piece in self._ids:
-            lengths.setdefault(piece[-2:], set()).add(len(piece))
-        # Lengths of the pieces that end in the same two letters, longest first.
-        self._lengths = {end: sorted(found - {1}, reverse=True) for end, found in lengths.items()}
+            if len(piece) > 1:
+                lengths.setdefault(piece[-3:], set()).add(len(piece))
+        # Lengths of the pieces that end in the same three letters, longest first.
+        self._lengths = {end: sorted(found | ({2} if end[-2:] in self._ids else set()),
+                                     reverse=True) for end, found in lengths.items()}
         self._keep = keep
         self._fit: dict[tuple[str, str], bool] = {}
+        self._parts: dict[str, tuple] = {}
         self._words: dict[str, bytes] = {}  # each word's ids as 32-bit integers
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -67,49 +70,79 @@ class PieceEncoder:
 
     def _walk(self, words: list[str]) -> None:
         """Encode sorted words, each from the last letter it shares with the one before."""
+        pieces, lengths, fit = self._ids, self._lengths, self._fit
         before, last = "", [""]  # last[n]: the piece that ends the first n letters
         for word in words:
-            same = len(os.path.commonprefix([before, word]))
+            same = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                same += 1
             del last[same + 1:]
             for end in range(same + 1, len(word) + 1):
-                for length in self._lengths.get(word[max(0, end - 2):end], ()):
-                    piece = word[end - length:end] if length <= end else ""
-                    if piece in self._ids and self._fits(last[end - length], piece):
-                        last.append(piece)
-                        break
+                for length in (lengths.get(word[end - 3 if end > 2 else 0:end])
+                               or lengths.get(word[end - 2 if end > 1 else 0:end], ())):
+                    if length <= end and (piece := word[end - length:end]) in pieces:
+                        left = last[end - length]
+                        found = fit.get((left, piece))
+                        if self._fits(left, piece) if found is None else found:
+                            last.append(piece)
+                            break
                 else:  # a letter by itself fits when no longer piece does
                     last.append(word[end - 1])
             ids, end = [], len(word)
             while end:
                 piece = last[end]
-                own = self._ids.get(piece)
-                ids.append([own] if own is not None else [
-                    self.bytes[b] for b in piece.encode("utf-8", "replace")])
+                if piece in pieces:
+                    ids.append(pieces[piece])
+                else:
+                    ids += [self.bytes[b] for b in reversed(piece.encode("utf-8", "replace"))]
                 end -= len(piece)
-            self._words[word] = np.array(
-                [i for part in reversed(ids) for i in part], np.int32).tobytes()
+            self._words[word] = array("i", reversed(ids)).tobytes()
             before = word
 
     def _fits(self, left: str, right: str) -> bool:
-        """Whether merging the letters of both pieces gives these two pieces again."""
-        key = (left, right)
-        if key not in self._fit:
-            self._fit[key] = self._merged(left + right) == [p for p in key if p]
-        return self._fit[key]
-
-    def _merged(self, letters: str) -> list[str]:
-        def gain(at: int) -> float:
-            return self._scores.get(parts[at] + parts[at + 1], never)
-
-        parts, never = list(letters), float("-inf")
-        gains = [gain(at) for at in range(len(parts) - 1)]
-        while gains and (best := max(gains)) != never:
-            at = gains.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del gains[at]
-            for beside in range(max(0, at - 1), min(at + 1, len(gains))):
-                gains[beside] = gain(beside)
-        return parts
+        """Whether merging the letters of both pieces gives these two pieces again.
+
+        It doesn't if the parts at the border merge with each other before the
+        next merge within either piece; of equal merges, the one further left is first.
+        """
+        found, scores = True, self._scores
+        ends, starts = self._edges(left)[1], self._edges(right)[0]
+        i = j = 0
+        while found and i < len(ends) and j < len(starts):
+            (a, a_until), (b, b_until) = ends[i], starts[j]
+            across = scores.get(a + b)
+            found = across is None or across <= a_until or across < b_until
+            if a_until >= b_until:
+                i += 1
+            else:
+                j += 1
+        self._fit[left, right] = found
+        return found
+
+    def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
+        """The first and the last part of ``piece`` as its letters merge.
+
+        Each is given with the score of the merge that ends it, the whole piece with none.
+        """
+        if piece not in self._parts:
+            never = float("-inf")
+            parts = list(piece)
+            edges: tuple = [], []
+            while len(parts) > 1:
+                gains = [self._scores.get(a + b, never) for a, b in zip(parts, parts[1:])]
+                best = max(gains)
+                at = gains.index(best)
+                if at == 0:
+                    edges[0].append((parts[0], best))
+                if at == len(parts) - 2:
+                    edges[1].append((parts[-1], best))
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            for edge in edges if piece else ():
+                edge.append((piece, never))
+            self._parts[piece] = edges
+        return self._parts[piece]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the mark at its start."""
