@@ -23,7 +23,7 @@ from tillroll.llm.byte_bpe import token_ids, tokenizer_path
 from tillroll.llm.storage import saved, whole_texts
 
 CAPACITY = 2048
-GROUPS = 256
+GROUPS = 2048
 END_ID = 0
 
 
