@@ -152,3 +152,9 @@ def test_file_landing_later_on_a_merged_day_is_counted(spark, scratch):
     os.makedirs(os.path.join(table, "_merged", f"version={2:020d}", "_temporary", "0"))
     got = merge_store_day_totals(spark, all_lines(spark, [morning, evening]), table)
     assert [float(r.net_profit) for r in got.collect()] == [3.0]
+
+
+def test_ingested_tables_are_empty_before_anything_lands(spark, scratch):
+    nothing = os.path.join(scratch, "none")
+    assert ingest.read_ingested(spark, nothing).count() == 0
+    assert ingest.read_quarantine(spark, nothing).count() == 0

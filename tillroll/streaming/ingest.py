@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.plans.ingest import LINES_SCHEMA
+from tillroll.session import path_exists
 from tillroll.sources.sales_text import bad_sales_records, classify_sales_records, typed_sales
 
 
@@ -30,6 +32,8 @@ def start_ingest(lines: DataFrame, out: str, checkpoint: str,
 
 
 def _outcome(spark: SparkSession, out: str, outcome: str) -> DataFrame:
+    if not path_exists(spark, out):  # nothing has landed yet
+        return classify_sales_records(spark.createDataFrame([], LINES_SCHEMA))
     return spark.read.parquet(out).where(F.col("outcome") == outcome)
 
 
