@@ -24,7 +24,7 @@ WRITES = {"store_day_profit_totals": "out", "run_report_requests": "out",
           "item_day_quantity_totals": "out",
           "report_top_stores_by_profit": "out", "report_top_items_by_quantity": "out",
           "report_top_days_by_profit": "out", "report_store_profit_employees": "out",
-          "merge_store_day_totals": "table"}
+          "repair_sales_gaps": "out", "merge_store_day_totals": "table"}
 # Streams: (totals or top, kind of group).
 STREAMS = {"stream_store_profit_totals": ("totals", "store"),
            "stream_item_quantity_totals": ("totals", "item"),

@@ -22,7 +22,7 @@ def _days(sales: DataFrame, start: int, end: int) -> DataFrame:
     return store_day_profit_totals(filter_date_range(sales, start, end))
 
 
-def _date(day: Column) -> Column:
+def date_of_day(day: Column) -> Column:
     """The calendar date of a day key (2440588 is 1970-01-01)."""
     return F.date_add(F.lit("1970-01-01").cast("date"), (day - 2440588).cast("int"))
 
@@ -61,7 +61,7 @@ def profit_by_store_version(sales: DataFrame, store: DataFrame, start: int, end:
         .alias("employees"))
     named = versions.select(F.col("s_store_sk").alias("ss_store_sk"), "s_store_id").distinct()
     candidates = named.join(versions, "s_store_id")
-    day = _date(F.col("ss_sold_date_sk"))
+    day = date_of_day(F.col("ss_sold_date_sk"))
     in_force = (F.coalesce(F.col("s_rec_start_date") <= day, F.lit(True))
                 & F.coalesce(F.col("s_rec_end_date") >= day, F.lit(True)))
     # Structs compare field by field, a null being lowest.
@@ -90,7 +90,7 @@ def profit_subtotals_by_market(sales: DataFrame, store: DataFrame, start: int,
     place = F.struct(*[c for i in ids for c in (F.col(i).isNull().alias(f"no_{i}"), F.col(i))])
     stores = store.where("s_store_sk is not null").groupBy(
         F.col("s_store_sk").alias("ss_store_sk")).agg(F.min(place).alias("place"))
-    date = _date(F.col("ss_sold_date_sk"))
+    date = date_of_day(F.col("ss_sold_date_sk"))
     monthly = _days(sales, start, end).groupBy(
         "ss_store_sk", (F.year(date) * 100 + F.month(date)).alias("month")).agg(
         F.sum("net_profit").alias("net_profit"))

@@ -26,8 +26,8 @@ def write_snapshot(df: DataFrame, table: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(table, version))
 
 
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    """The highest finished snapshot of ``table``, or None.
+def latest_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
+    """The highest finished snapshot of ``table`` (of those below ``below``, if given), or None.
 
     One listing of ``table``, then versions newest first until one has
     finished, so the cost does not grow with the number of snapshots kept.
@@ -35,14 +35,15 @@ def latest_version(spark: SparkSession, table: str) -> int | None:
     versions = sorted((int(name[len(PREFIX):]) for name in list_folder(spark, table)
                        if name.startswith(PREFIX)), reverse=True)
     for version in versions:
-        if path_exists(spark, f"{version_path(table, version)}/_SUCCESS"):
+        if (below is None or version < below) and path_exists(spark, f"{version_path(table, version)}/_SUCCESS"):
             return version
     return None
 
 
-def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+def read_latest(spark: SparkSession, table: str, schema: str | None = None,
+                below: int | None = None) -> DataFrame:
     """The latest finished snapshot of ``table``; empty with ``schema`` if none yet."""
-    version = latest_version(spark, table)
+    version = latest_version(spark, table, below)
     if version is None:
         if schema is None:
             raise FileNotFoundError(f"no snapshot of {table} yet")

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans import deliveries, ingest, rankings, reports, store_reports, totals
 from tillroll.plans.approx import approx_top_items_by_quantity as _approx_items
 from tillroll.plans.baskets import items_bought_together as _bought_together
+from tillroll.plans.customers import customer_cohort_retention as _cohort_retention
 from tillroll.plans.outdated import find_outdated_reports as _outdated_reports
+from tillroll.plans.repair import repair_sales_gaps as _repair_gaps
 from tillroll.plans.requests import request_lines as _request_lines
 from tillroll.plans.requests import run_report_requests as _run_requests
 from tillroll.session import new_folder, path_exists
@@ -305,3 +307,16 @@ def store_scorecard_any_range(spark: SparkSession, folder: str, start: int = DEF
     summary = summary or new_folder(spark, "store_day_scorecards")
     return store_reports.store_scorecard(
         _summary(spark, folder, summary, store_reports.store_day_scorecards), start, end)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str, start: int = DEFAULT_START,
+                              end: int = DEFAULT_END) -> DataFrame:
+    """How many customers of each first month came back in each later one."""
+    return _cohort_retention(tables.store_sales_rows(spark, folder), start, end)
+
+
+def repair_sales_gaps(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The typed sales with their gaps filled, written as a table."""
+    out = out or new_folder(spark, "repaired_sales")
+    _repair_gaps(tables.store_sales_rows(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
