@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_sum
 from tillroll.session import cut_lineage
-from tillroll.sources.sales_text import bad_sales_records, classify_sales_records, typed_sales
+from tillroll.sources.sales_text import (bad_sales_records, classify_sales_records, sales_records,
+                                          typed_sales)
 from tillroll.streaming.snapshots import (latest_version, read_latest, version_path,
                                           write_snapshot)
 
@@ -37,7 +38,7 @@ def load_latest_sales_files(spark: SparkSession, lines: DataFrame, table: str) -
     first.  Lines that are listed twice or were loaded before count once, so the
     order of loads and their number make no difference.
     """
-    version = latest_version(spark, f"{table}/{LOG}") or 0
+    version = loads(spark, table)
     loaded = read_latest(spark, f"{table}/{LOG}", LOG_SCHEMA)
     log = cut_lineage(_mark_replaced(lines.select(*DELIVERY).union(
         loaded.select(*DELIVERY)).distinct()))
@@ -54,6 +55,22 @@ def load_latest_sales_files(spark: SparkSession, lines: DataFrame, table: str) -
     return read_latest_sales(spark, table)
 
 
+def loads(spark: SparkSession, table: str) -> int:
+    """How many loads ``table`` has had."""
+    return latest_version(spark, f"{table}/{LOG}") or 0
+
+
+def has_new_lines(spark: SparkSession, lines: DataFrame, table: str) -> bool:
+    """Whether loading ``lines`` would change ``table``."""
+    log = read_latest(spark, f"{table}/{LOG}", LOG_SCHEMA)
+    if not lines.join(log, DELIVERY, "left_anti").isEmpty():
+        return True
+    current = lines.join(log.where("replaced"), DELIVERY, "left_anti")
+    stored = _records(spark, table, loads(spark, table)).select(*DELIVERY, "line_number")
+    return not sales_records(current).join(stored, [*DELIVERY, "line_number"],
+                                           "left_anti").isEmpty()
+
+
 def _records(spark: SparkSession, table: str, version: int) -> DataFrame:
     """All records that loads up to ``version`` stored, those of replaced deliveries too."""
     schema = classify_sales_records(spark.createDataFrame([], LINES_SCHEMA)).schema
@@ -64,7 +81,7 @@ def _records(spark: SparkSession, table: str, version: int) -> DataFrame:
 
 
 def _current_records(spark: SparkSession, table: str) -> DataFrame:
-    version = latest_version(spark, f"{table}/{LOG}") or 0
+    version = loads(spark, table)
     replaced = read_latest(spark, f"{table}/{LOG}", LOG_SCHEMA).where("replaced")
     return _records(spark, table, version).join(replaced, DELIVERY, "left_anti")
 

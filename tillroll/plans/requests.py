@@ -253,11 +253,24 @@ def run_report_requests(spark: SparkSession, requests: DataFrame, sales: DataFra
     served = _finished(spark, out).select("request_id").distinct()
     pending = cut_lineage(clean_requests(requests).join(served, "request_id", "left_anti"))
     if not pending.isEmpty():
-        kinds, days, levels = request_span(pending)
-        blocks = cut_lineage(block_sums(daily_sums_by_key(sales, kinds, days), levels))
-        employees = sum_employees_by_store(store.select("s_store_sk", "s_number_employees")
-                                           ).withColumnRenamed("s_store_sk", "store_sk")
         marks = pending.select("request_id")
-        write_snapshot(serve(pending, blocks, employees, levels).unionByName(
+        write_snapshot(_serve_from(pending, sales, store).unionByName(
             marks, allowMissingColumns=True), out, (latest_version(spark, out) or 0) + 1)
     return read_served(spark, out)
+
+
+def _serve_from(requests: DataFrame, sales: DataFrame, store: DataFrame) -> DataFrame:
+    """The result rows of ``requests`` (already cleaned, at least one)."""
+    kinds, days, levels = request_span(requests)
+    blocks = cut_lineage(block_sums(daily_sums_by_key(sales, kinds, days), levels))
+    employees = sum_employees_by_store(store.select("s_store_sk", "s_number_employees")
+                                       ).withColumnRenamed("s_store_sk", "store_sk")
+    return serve(requests, blocks, employees, levels)
+
+
+def serve_all(requests: DataFrame, sales: DataFrame, store: DataFrame) -> DataFrame:
+    """The result rows of every distinct valid request, without keeping them."""
+    valid = cut_lineage(clean_requests(requests))
+    if valid.isEmpty():
+        return requests.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    return _serve_from(valid, sales, store)

@@ -18,6 +18,8 @@ from tillroll.plans import deliveries, ingest, rankings, reports, store_reports,
 from tillroll.plans.approx import approx_top_items_by_quantity as _approx_items
 from tillroll.plans.baskets import items_bought_together as _bought_together
 from tillroll.plans.customers import customer_cohort_retention as _cohort_retention
+from tillroll.plans.forecast import forecast_store_units as _forecast_units
+from tillroll.plans.nightly import run_nightly_sales as _run_night
 from tillroll.plans.outdated import find_outdated_reports as _outdated_reports
 from tillroll.plans.repair import repair_sales_gaps as _repair_gaps
 from tillroll.plans.requests import request_lines as _request_lines
@@ -33,6 +35,9 @@ DEFAULT_START = 2450815   # 1998-01-01
 DEFAULT_END = 2452640     # 2002-12-31
 # Reports count as served from the sales that had arrived by then.
 DEFAULT_AS_OF = datetime.datetime(2002, 1, 1)
+# Forecasts learn from the sales up to the cut and cover the days after it.
+DEFAULT_CUT = 2452548     # 2002-09-30
+DEFAULT_HORIZON = 91
 
 
 def top_stores_by_profit(spark: SparkSession, folder: str, k: int = DEFAULT_K,
@@ -320,3 +325,17 @@ def repair_sales_gaps(spark: SparkSession, folder: str, out: str | None = None)
     out = out or new_folder(spark, "repaired_sales")
     _repair_gaps(tables.store_sales_rows(spark, folder)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def forecast_store_units(spark: SparkSession, folder: str, cut: int = DEFAULT_CUT,
+                         horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Units that every store is expected to sell on each day after ``cut``."""
+    return _forecast_units(tables.store_sales_rows(spark, folder), cut, horizon)
+
+
+def nightly_sales_run(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
+    """The results of every request after the landed files went into the tables at ``home``."""
+    home = home or new_folder(spark, "nightly_sales")
+    return _run_night(spark, tables.store_sales_text(spark, folder),
+                      tables.store_text(spark, folder), tables.report_requests(spark, folder),
+                      home)
