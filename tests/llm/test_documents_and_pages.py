@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import random
 import re
@@ -14,7 +15,7 @@ from tillroll.llm.fingerprints import add_fingerprints, lexicon, likeness
 from tillroll.llm.languages import fit_languages, identify
 from tillroll.llm.licenses import PHRASES, scan_licenses
 from tillroll.llm.quality import score_held_out
-from tillroll.llm.warc import MAGIC, archive_pages
+from tillroll.llm.warc import archive_pages, read_warc
 
 
 def test_phrases_are_counted_where_their_words_stand(spark):
@@ -52,9 +53,10 @@ def test_fingerprints_follow_likeness(spark):
 
 
 def test_archives_give_every_page_back(spark, scratch):
-    false = MAGIC + "WARC-Record-ID: <urn:page:99>\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
+    magic = "WARC/1.1\r\n"
+    false = magic + "WARC-Record-ID: <urn:page:99>\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
     pages = [(1, "plain"), (2, false), (3, "x" + false * 2 + "é"), (4, None), (5, ""), (6, "plain"),
-             (7, MAGIC), (8, MAGIC * 3 + "\r\n\r\n"), (1, "plain"), (None, "lost")]
+             (7, magic), (8, magic * 3 + "\r\n\r\n"), (1, "plain"), (None, "lost")]
     df = spark.createDataFrame([(i, "http://a.example/", h) for i, h in pages],
                                "page_id long, url string, html string")
     first = {}
@@ -70,6 +72,47 @@ def test_archives_give_every_page_back(spark, scratch):
     assert len(got) == 8 and set(map(tuple, got)) == expected
 
 
+def _record(version, header, block):
+    lines = [f"WARC/{version}", *header, f"content-length: {len(block)}", "", ""]
+    return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers_are_read_whole(spark, scratch):
+    """A made-up crawl: both versions, other names and kinds, and a record inside a payload."""
+    html = "<p>é WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n</p>".encode()
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(html)
+    kind = "Content-Type: application/http; msgtype=response"
+    records = [
+        _record("1.0", ["WARC-Type: warcinfo", "WARC-Record-ID: <urn:uuid:a>",
+                        "Content-Type: application/warc-fields"], b"software: x\r\n"),
+        _record("1.1", ["warc-type:response", "WARC-RECORD-ID: <urn:uuid:b>", kind,
+                        "WARC-Target-URI: http://a.example/?q=1",
+                        "WARC-Payload-Digest: sha1:ABC"], http + html),
+        _record("1.0", ["WARC-Type: revisit", "WARC-Record-ID: <urn:uuid:c>", kind,
+                        "WARC-Refers-To: <urn:uuid:b>"], http),
+        _record("1.0", ["WARC-Type: resource", "WARC-Record-ID: <urn:uuid:d>",
+                        "Content-Type: text/plain"], b"")]
+    with open(f"{scratch}/crawl.warc", "wb") as file:
+        file.write(b"".join(records))
+    with gzip.open(f"{scratch}/again.warc.gz", "wb") as file:
+        file.write(b"".join(records) + records[0][:-9])
+    got = read_warc(spark, scratch).collect()
+    text, size = html.decode(), len(html)
+    expected = [("urn:uuid:a", None, "warcinfo", None, None, 13, "software: x\r\n"),
+                ("urn:uuid:b", "http://a.example/?q=1", "response", "ABC", None, size, text),
+                ("urn:uuid:c", None, "revisit", None, "urn:uuid:b", size, None),
+                ("urn:uuid:d", None, "resource", None, None, 0, "")]
+    assert sorted(map(tuple, got), key=repr) == sorted(expected * 2, key=repr)
+
+
+def test_written_records_have_the_headers_that_the_format_requires(spark, scratch):
+    pages = spark.createDataFrame([(1, None, "x"), (2, "u", "x")], "page_id long, url string, html string")
+    archive_pages(pages, f"{scratch}/out")
+    text = "\n".join(r.value for r in spark.read.text(f"{scratch}/out").collect())
+    assert len(re.findall(r"WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", text)) == 2
+    assert text.count("WARC-Profile: http") == text.count("WARC-Type: revisit") == 1
+
+
 def test_language_of_text_outweighs_a_wrong_declaration(spark):
     known = [("the cat and the dog of the house " * 3, "en"), ("der hund und die katze im " * 3, "de")]
     docs = spark.createDataFrame(known * 20 + [(None, "en"), ("x", None)], "text string, lang string")

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.storage import saved
 
-MAGIC = "WARC/1.1\r\n"
+# What every record of the versions 1.0 and 1.1 begins with.
+MAGIC = "WARC/1."
+_VERSION = "1\r\n"
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END = "\r\n\r\n"
 _HEX32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -53,15 +56,19 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     if not once.isEmpty():
         rows = rows.groupBy("page_id").agg(F.min(F.struct("html", "url", "digest", "size")).alias(
             "row")).select("page_id", "row.*")
+    written = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                            "yyyy-MM-dd'T'HH:mm:ss'Z'")
     records = rows.join(repeated, "digest", "left").withColumn(
         "revisit", F.coalesce(again, F.lit(False))).select(F.concat(
-            F.lit(MAGIC), F.lit("WARC-Type: "),
+            F.lit(MAGIC + _VERSION), F.lit("WARC-Type: "),
             F.when(F.col("revisit"), "revisit").otherwise("response"),
             F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id"),
-            F.lit(">\r\nWARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " "),
+            F.lit(">\r\nWARC-Date: "), written, F.lit("\r\nWARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " "),
             F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
             F.when(F.col("revisit"), F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"),
-                                              F.col("first"), F.lit(">"))).otherwise(""),
+                                              F.col("first"), F.lit(
+                                                  f">\r\nWARC-Profile: {_SAME_PAYLOAD}"))
+                                              ).otherwise(""),
             F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
             F.octet_length(block), F.lit(_END), block).alias("value"))
     records.write.option("lineSep", _END).text(path)
@@ -74,23 +81,29 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
     a response's digest and size are those of the payload as read.
     """
     write_warc(pages, path)
+    def page(record_id: str) -> Column:
+        return F.substring_index(record_id, "urn:page:", -1).cast("long")
+
     return read_warc(pages.sparkSession, path).select(
-        "page_id", F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias(
-            "payload_bytes"),
+        page("record_id").alias("page_id"), "payload_bytes",
         F.coalesce(base32_sha1(F.col("payload")), "payload_digest").alias("payload_digest"),
-        "record_type", "refers_to")
+        "record_type", page("refers_to").alias("refers_to"))
 
 
-def _field(header: str, name: str, pattern: str) -> Column:
-    return F.regexp_extract(header, rf"(?:^|\n){name}: {pattern}", 1)
+def _field(header: str | Column, name: str, pattern: str) -> Column:
+    """The value of a header field, whose name may be in any case; null if it is missing."""
+    return F.nullif(F.regexp_extract(header, rf"(?i)(?:^|\n){name}:[ \t]*{pattern}", 1), F.lit(""))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives under ``path``.
-
-    Returns page_id, url, record_type, payload_digest, refers_to (null unless a
-    revisit), payload_bytes (of the full payload, also for revisits) and
-    payload (null for revisits).  Bytes that follow a record without being one
+    """The records of all archives under ``path``, of any kind and by any writer.
+
+    Returns record_id and refers_to (as written, without the angle brackets), url,
+    record_type, payload_digest (of SHA-1 digests, without their label),
+    payload_bytes (of the full payload; for revisits as their HTTP header states
+    it) and payload.  The payload is what follows the HTTP header in records of
+    HTTP messages, the whole block in others, and null for revisits.  What a
+    record doesn't state is null.  Bytes that follow a record without being one
     are ignored, as is a record that its file cuts short.
     """
     parts = spark.read.option("lineSep", MAGIC).text(path).select(
@@ -108,23 +121,29 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 def _parsed(records: DataFrame) -> DataFrame:
     ends = F.locate(_END, F.col("value"))
-    rows = records.where(ends > 0).select(
+    rows = records.where((ends > 0) & F.col("value").rlike(r"^[01]\r\n")).select(
         F.substring("value", F.lit(1), ends - 1).alias("header"),
         F.substring("value", ends + len(_END), F.length("value")).alias("block"))
+    size = _field("header", "Content-Length", r"(\d{1,9})\b").cast("int")
+    rows = rows.withColumn("size", size).where(F.octet_length("block") >= F.col("size"))
+    kind = F.lower(_field("header", "WARC-Type", r"([\w-]+)"))
+    body = F.substring(F.col("block").cast("binary"), F.lit(1), F.col("size")).cast("string")
+    # An HTTP message without an empty line is all header.
     http = F.locate(_END, F.col("block"))
-    kind = _field("header", "WARC-Type", r"(\w+)")
-    size = _field("header", "Content-Length", r"(\d+)").cast("int")
-    body = F.substring(F.col("block").cast("binary"), F.lit(1), size).cast("string")
-    refers = _field("header", "WARC-Refers-To", r"<urn:page:(-?\d+)>")
-    return rows.where(_field("header", "WARC-Record-ID", r"<urn:page:(-?\d+)>") != "").select(
-        _field("header", "WARC-Record-ID", r"<urn:page:(-?\d+)>").cast("long").alias("page_id"),
-        _field("header", "WARC-Target-URI", r"([^\r\n]*)").alias("url"),
+    content = F.when(http > 0, F.substring(body, http + len(_END), F.length("block"))).otherwise("")
+    is_http = F.coalesce(F.lower(_field("header", "Content-Type", r"([^\s;]+)"))
+                         == "application/http", F.lit(False))
+    payload = F.when(kind == "revisit", None).when(is_http, content).otherwise(body)
+    identifier = r"<?([^\s>]+)"
+    return rows.select(
+        _field("header", "WARC-Record-ID", identifier).alias("record_id"),
+        _field("header", "WARC-Target-URI", r"<?([^\r\n>]*)").alias("url"),
         kind.alias("record_type"),
         _field("header", "WARC-Payload-Digest", r"sha1:(\w+)").alias("payload_digest"),
-        F.when(refers != "", refers).cast("long").alias("refers_to"),
-        _field("block", "Content-Length", r"(\d+)").cast("long").alias("payload_bytes"),
-        F.when(kind == "response", F.substring(body, http + len(_END), F.length("block"))).alias(
-            "payload"))
+        _field("header", "WARC-Refers-To", identifier).alias("refers_to"),
+        F.when(kind == "revisit", _field(F.substring_index("block", _END, 1), "Content-Length",
+                                         r"(\d{1,18})\b").cast("long")).otherwise(
+            F.octet_length(payload)).alias("payload_bytes"), payload.alias("payload"))
 
 
 def _inside_payloads(parts: DataFrame) -> DataFrame:
@@ -134,10 +153,10 @@ def _inside_payloads(parts: DataFrame) -> DataFrame:
     the record that a part belongs to; records in one part aren't listed.
     """
     header = F.substring_index("value", _END, 1)
-    length = F.regexp_extract(header, r"(?:^|\n)Content-Length: (\d{1,18})", 1)
+    length = _field(header, "Content-Length", r"(\d{1,18})\b")
     sizes = saved(parts.select(
         "file", "block", "nth", (F.octet_length("value") + len(MAGIC)).cast("long").alias("size"),
-        F.when((length != "") & (F.octet_length(header) < F.octet_length("value")),
+        F.when(length.isNotNull() & (F.octet_length(header) < F.octet_length("value")),
                length.cast("long") + F.octet_length(header) + len(MAGIC) + 2 * len(_END)).alias(
             "span")), "boundaries")
     # Offsets add up within a block and then over the blocks of a file, so no
