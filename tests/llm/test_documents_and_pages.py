@@ -72,6 +72,19 @@ def test_archives_give_every_page_back(spark, scratch):
     assert len(got) == 8 and set(map(tuple, got)) == expected
 
 
+def test_likeness_of_half_edited_texts_does_not_depend_on_length(spark):
+    draw, rows = random.Random(8), []
+    for i, words in enumerate([150, 1500, 15_000, 150_000] * 8):
+        # Longer texts use more different words, as real ones do.
+        term = lambda: f"w{draw.randrange(int(12 * words ** 0.6))}x{draw.randrange(2)}"
+        a, b, c = ([term() for _ in range(words // 2)] for _ in range(3))
+        rows.append((words, i, " ".join(a + b), " ".join(a + c)))
+    docs = spark.createDataFrame(rows, "words long, doc_id long, text string, edited string")
+    got = add_fingerprints(docs, lexicon(docs, 0, 1), {"text": "a", "edited": "b"}).groupBy(
+        "words").agg(F.avg(likeness(F.col("a"), F.col("b"))), F.max(F.length("a"))).collect()
+    assert len(got) == 4 and all(0.25 < score < 0.75 and size < 1500 for _, score, size in got), got
+
+
 def _record(version, header, block):
     lines = [f"WARC/{version}", *header, f"content-length: {len(block)}", "", ""]
     return "\r\n".join(lines).encode() + block + b"\r\n\r\n"

@@ -16,7 +16,10 @@ from tillroll.llm.storage import saved
 
 MOST_COMMON = 0.1
 LEAST_COMMON = 0.002
-PARTS = 24
+PARTS = 48
+SCALES = 3
+# Scales and parts are written as characters from this one on.
+_FIRST = 48
 _BETWEEN_TERMS = r"[^\p{L}\p{N}]+"
 
 
@@ -49,17 +52,16 @@ def add_fingerprints(rows: DataFrame, terms: DataFrame, names: dict[str, str]) -
     texts = {out: F.coalesce(F.col(text), F.lit("")) for text, out in names.items()}
     drawn = saved(rows.select(
         *kept, F.monotonically_increasing_id().alias("_row"),
-        *(F.struct(_scale(text).alias("scale"), F.md5(text).alias("digest"),
-                   _drawn(text).alias("terms")).alias(out) for out, text in texts.items())),
-        "terms")
+        *(F.struct(F.md5(text).alias("digest"), _drawn(text).alias("drawn")).alias(out)
+          for out, text in texts.items())), "terms")
     # Which text a term comes from is kept beside it, so one join serves all columns.
-    sides = F.concat(*(_labelled(out, F.col(out)["terms"]) for out in texts))
+    sides = F.concat(*(_labelled(out, F.col(out)["drawn"]["terms"]) for out in texts))
     listed = drawn.select("_row", F.explode(sides).alias("side")).select(
         "_row", "side.of", "side.term").join(F.broadcast(terms), "term").groupBy("_row").agg(
         *(F.array_sort(F.collect_set(F.when(F.col("of") == out, F.col("term")))).alias(f"_{out}")
           for out in texts))
     return drawn.join(listed, "_row", "left").select(
-        *kept, *(_hashed(F.col(out)["scale"], F.coalesce(F.col(f"_{out}"), F.array().cast(
+        *kept, *(_hashed(F.col(out)["drawn"]["scale"], F.coalesce(F.col(f"_{out}"), F.array().cast(
             "array<bigint>")), F.col(out)["digest"]).alias(out) for out in texts))
 
 
@@ -67,10 +69,9 @@ def _labelled(name: str, terms: Column) -> Column:
     return F.transform(terms, lambda term: F.struct(F.lit(name).alias("of"), term.alias("term")))
 
 
-def _scale(text: Column) -> Column:
-    """Longer texts draw from smaller parts: about one term for each."""
-    return F.greatest(F.lit(5), F.ceil(F.log2(F.greatest(F.length(text), F.lit(1)) / 16))).cast(
-        "int")
+def _scale(terms: Column) -> Column:
+    """Texts with more terms draw from smaller parts: about one term for each."""
+    return F.greatest(F.lit(5), F.ceil(F.log2(F.greatest(F.size(terms), F.lit(1))))).cast("int")
 
 
 def _part(term: Column, scale: Column) -> Column:
@@ -79,28 +80,30 @@ def _part(term: Column, scale: Column) -> Column:
 
 
 def _drawn(text: Column) -> Column:
-    # The scale goes through an array of one, so that it is worked out once for
-    # each text and not for each term.
-    return F.transform(F.array(_scale(text)), lambda scale: F.filter(
-        _terms(text), lambda term: _part(term, scale) < PARTS))[0]
+    """The scale of a text and its terms in the parts that count."""
+    # Arrays of one hold the terms and the scale, so that each is worked out once.
+    scaled = F.transform(F.array(_terms(text)), lambda terms: F.struct(
+        terms.alias("terms"), _scale(terms).alias("scale")))
+    return F.transform(scaled, lambda own: F.struct(own["scale"].alias("scale"), F.filter(
+        own["terms"], lambda term: _part(term, own["scale"]) < PARTS).alias("terms")))[0]
 
 
 def _hashed(scale: Column, terms: Column, digest: Column) -> Column:
-    """A hash for each part that has terms, at the text's own scale and the next.
+    """A hash for each part that has terms, at the text's own scale and the next two.
 
-    The next scale's parts are halves of these, so texts of unlike length can
-    still be compared at the scale they share.
+    Each next scale's parts are halves of the last one's, so texts with up to four
+    times as many terms can still be compared at a scale they share.
     """
     def token(level: Column, part: Column) -> Column:
         own = F.filter(terms, lambda term: _part(term, level) == part)
         return F.when(F.size(own) > 0, F.concat(
-            F.char(level + 97), F.char(part + 97),
+            F.char(level + _FIRST), F.char(part + _FIRST),
             F.substring(F.lower(F.hex(F.xxhash64(own))), -5, 5)))
 
     def tokens(level: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: token(level, part))
 
-    found = F.array_join(F.concat(tokens(scale), tokens(scale + 1)), " ")
+    found = F.array_join(F.concat(*(tokens(scale + i) for i in range(SCALES))), " ")
     return F.when(found == "", digest).otherwise(found)
 
 
