@@ -72,17 +72,21 @@ def test_archives_give_every_page_back(spark, scratch):
     assert len(got) == 8 and set(map(tuple, got)) == expected
 
 
-def test_likeness_of_half_edited_texts_does_not_depend_on_length(spark):
-    draw, rows = random.Random(8), []
+def test_likeness_follows_the_share_of_common_terms_at_any_length(spark):
+    draw, rows, shares = random.Random(8), [], {}
     for i, words in enumerate([150, 1500, 15_000, 150_000] * 8):
-        # Longer texts use more different words, as real ones do.
-        term = lambda: f"w{draw.randrange(int(12 * words ** 0.6))}x{draw.randrange(2)}"
-        a, b, c = ([term() for _ in range(words // 2)] for _ in range(3))
+        # Longer made-up texts use more different words, as real ones do.
+        a, b, c = ([f"w{draw.randrange(int(24 * words ** 0.6))}" for _ in range(words // 2)]
+                   for _ in range(3))
         rows.append((words, i, " ".join(a + b), " ".join(a + c)))
+        own, other = set(a + b), set(a + c)
+        shares[words] = shares.get(words, 0) + len(own & other) / len(own | other) / 8
     docs = spark.createDataFrame(rows, "words long, doc_id long, text string, edited string")
     got = add_fingerprints(docs, lexicon(docs, 0, 1), {"text": "a", "edited": "b"}).groupBy(
         "words").agg(F.avg(likeness(F.col("a"), F.col("b"))), F.max(F.length("a"))).collect()
-    assert len(got) == 4 and all(0.25 < score < 0.75 and size < 1500 for _, score, size in got), got
+    for words, score, size in got:
+        # A part with several terms matches only if all do, so the likeness is a little lower.
+        assert -0.15 < score - shares[words] < 0.05 and size < 1500, (words, score, shares[words])
 
 
 def _record(version, header, block):
