@@ -11,7 +11,7 @@ import pytest
 
 from tests import brute
 from tests.test_streaming import DRAIN, land
-from tillroll.streaming import silence
+from tillroll.streaming import landing, silence
 from tillroll.streaming.landing import landed_lines
 
 DAYS = 3
@@ -89,3 +89,18 @@ def test_a_stop_between_the_writes_neither_loses_nor_repeats_alerts(spark, scrat
     assert _read(spark, scratch) == _alerts(files[:2])
     _run(spark, scratch)
     assert _read(spark, scratch) == _alerts(files)
+
+
+def test_one_landed_file_is_parsed_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "LINES_AT_ONCE", 2, raising=False)
+    classify, parts = silence.classify_sales_records, []
+
+    def counted(lines):
+        parts.append(lines.rdd.getNumPartitions())
+        return classify(lines)
+    monkeypatch.setattr(silence, "classify_sales_records", counted)
+    rows = [row for file in _files(7) for row in file]
+    land(spark, f"{scratch}/land", [rows])
+    _run(spark, scratch)
+    assert _read(spark, scratch) == _alerts([rows])
+    assert len(parts) == 1 and parts[0] > 1

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LINES_SCHEMA = ("file_name string, line_number bigint, arrived_at timestamp_ntz, "
                 "value string")
+LINES_AT_ONCE = 10_000
 
 
 def landed_lines(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
@@ -22,3 +23,13 @@ def landed_lines(spark: SparkSession, landing: str, max_files: int = 1) -> DataF
             .option("maxFilesPerTrigger", int(max_files))
             .option("recursiveFileLookup", "true")
             .parquet(landing))
+
+
+def spread_lines(batch: DataFrame) -> DataFrame:
+    """The lines of a micro-batch, dealt out so that all cores share in parsing them.
+
+    A landed file is often a single row group, which one task reads.  There is a
+    part for every LINES_AT_ONCE lines, so a small file stays in one piece.
+    """
+    parts = -(-batch.count() // LINES_AT_ONCE)
+    return batch.repartition(parts, "line_number", "value") if parts > 1 else batch

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.session import cut_lineage
 from tillroll.sources.sales_text import classify_sales_records
+from tillroll.streaming.landing import spread_lines
 from tillroll.streaming.snapshots import PREFIX, latest_version, read_latest, write_snapshot
 
 ALERT_SCHEMA = "ss_store_sk bigint, last_heard timestamp_ntz, heard_again timestamp_ntz"
@@ -27,10 +28,11 @@ HEARD, ENDED = "heard", "ended"
 def _heard(lines: DataFrame) -> DataFrame:
     """When each store was heard from in ``lines``, and the latest arrival of all.
 
-    There is one row per store and arrival time, however many sales arrived.
+    There is one row per store and arrival time, however many sales arrived.  Bad
+    records have no store; their rows stay, as a filter would parse every line again.
     """
-    good = classify_sales_records(lines).where("reason is null and ss_store_sk is not null")
-    times = good.select("ss_store_sk", F.col("arrived_at").alias("last_heard")).distinct()
+    times = classify_sales_records(spread_lines(lines)).select(
+        "ss_store_sk", F.col("arrived_at").alias("last_heard")).distinct()
     return times.unionByName(lines.agg(F.max("arrived_at").alias("last_heard")).select(
         F.lit(None).cast("bigint").alias("ss_store_sk"), "last_heard"))
 
