@@ -13,7 +13,7 @@ from tillroll.plans import rankings
 from tillroll.plans.ingest import ingest_sales_text
 from tillroll.plans.totals import store_profit_totals, daily_profit_totals
 from tillroll.sources.sales_text import scan_store_sales_text
-from tillroll.streaming import ingest, totals
+from tillroll.streaming import ingest, landing as landed, totals
 from tillroll.streaming.landing import landed_lines
 from tillroll.streaming.merge import day_sums, merge_store_day_totals, read_store_day_totals
 from tillroll.streaming.snapshots import write_snapshot
@@ -158,3 +158,16 @@ def test_ingested_tables_are_empty_before_anything_lands(spark, scratch):
     nothing = os.path.join(scratch, "none")
     assert ingest.read_ingested(spark, nothing).count() == 0
     assert ingest.read_quarantine(spark, nothing).count() == 0
+
+
+def test_one_landed_file_is_typed_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landed, "LINES_AT_ONCE", 3, raising=False)
+    lines = file_lines("x.dat", datetime(2001, 1, 1),
+                       [g.sales_record(2451001, item, 1, 1, "1.00") for item in range(30)])
+    folder, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    land(spark, folder, [lines])
+    ingest.start_ingest(landed_lines(spark, folder, 1), out, os.path.join(scratch, "ckpt"),
+                        DRAIN).awaitTermination()
+    typed = ingest.read_ingested(spark, out)
+    assert sorted(r.ss_item_sk for r in typed.collect()) == list(range(30))
+    assert len(typed.inputFiles()) > 1

@@ -15,13 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.plans.ingest import LINES_SCHEMA
 from tillroll.session import path_exists
 from tillroll.sources.sales_text import bad_sales_records, classify_sales_records, typed_sales
+from tillroll.streaming.landing import spread_lines
 
 
 def start_ingest(lines: DataFrame, out: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Append the typed and rejected records of each landed file under ``out``."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_sales_records(batch)
+        classified = classify_sales_records(spread_lines(batch))
         outcome = F.when(F.col("reason").isNull(), F.lit("typed")).otherwise(F.lit("quarantine"))
         (classified.withColumn("outcome", outcome)
          .write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/batch_id={batch_id}"))
