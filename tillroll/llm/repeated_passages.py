@@ -69,10 +69,11 @@ every passage is never listed.  All verbatim passages are found, and so are
     here = _words_between(rows, beside.withColumn("of", F.col("doc_id")), 0)
     there = _words_between(rows, beside.withColumn("of", F.col("source_id")), 1)
     pair = ["doc_id", "source_id", "shift"]
+    # One after the other, so that the disk holds the shuffles of one step at a time.
     same = saved(here.join(there, pair).mapInPandas(
         lambda batches: _compare(batches, least_words),
-        "doc_id long, source_id long, start_word int, end_word int").unionByName(
-        _verbatim(rows, stretches.join(first, "hash"), least_words)), "same")
+        "doc_id long, source_id long, start_word int, end_word int"), "same").unionByName(
+        saved(_verbatim(rows, stretches.join(first, "hash"), least_words), "verbatim"))
     paragraphs, links = _similar_paragraphs(rows, least_words)
     same = same.unionByName(paragraphs)
     clusters = connected_components(same.select(
@@ -109,6 +110,17 @@ def _merged(spans: str):
     return merge(spans)
 
 
+def _smallest(shingles: np.ndarray) -> np.ndarray:
+    """The place of the first smallest hash in every stretch of STRETCH shingles."""
+    at, width = np.arange(len(shingles)), 1
+    while width < STRETCH:
+        step = min(width, STRETCH - width)
+        left, right = at[:-step], at[step:]
+        at = np.where(shingles[right] < shingles[left], right, left)
+        width += step
+    return at
+
+
 def _smallest_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Where the smallest shingle hash of each stretch of STRETCH shingles is."""
     for batch in batches:
@@ -117,8 +129,7 @@ def _smallest_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             shingles = shingle_hashes(text, SHINGLE)
             if len(shingles) < STRETCH:
                 continue
-            views = np.lib.stride_tricks.sliding_window_view(shingles, STRETCH)
-            at = np.unique(views.argmin(axis=1) + np.arange(len(views)))
+            at = np.unique(_smallest(shingles))
             # In a run of one repeated word the same hash would be listed at every place.
             new = np.r_[True, (shingles[at[1:]] != shingles[at[:-1]]) | (np.diff(at) >= STRETCH)]
             at = at[new]
@@ -145,7 +156,7 @@ def _verbatim(rows: DataFrame, shared: DataFrame, least_words: int) -> DataFrame
                 shingles = shingle_hashes(text, SHINGLE)
                 if len(shingles) < max(STRETCH, least_words - SHINGLE + 1):
                     continue
-                smallest = np.lib.stride_tricks.sliding_window_view(shingles, STRETCH).min(axis=1)
+                smallest = shingles[_smallest(shingles)]
                 count = np.cumsum(np.r_[0, np.isin(smallest.view(np.int64), known)])
                 at = np.flatnonzero(count[stretches:] - count[:len(count) - stretches] == stretches)
                 if len(at):
@@ -161,9 +172,9 @@ def _verbatim(rows: DataFrame, shared: DataFrame, least_words: int) -> DataFrame
     known = shared.groupBy("doc_id").agg(F.collect_set("hash").alias("known"))
     found = saved(rows.join(known, "doc_id").select("doc_id", "text", "known").mapInPandas(
         runs, "doc_id long, hash long, at int"), "runs")
-    earliest = found.groupBy("hash").agg(
+    earliest = saved(found.groupBy("hash").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where(
-        "source_id < last").select("hash", "source_id")
+        "source_id < last").select("hash", "source_id"), "earliest")
     # Runs that begin at one word after another are one passage.
     nth = F.dense_rank().over(Window.partitionBy("doc_id", "source_id").orderBy("at"))
     return found.join(earliest, "hash").where("doc_id > source_id").withColumn(

@@ -16,20 +16,35 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.full(n, _BASE, np.uint64))
+def _powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
+    return np.multiply.accumulate(np.full(n, base, np.uint64))
+
+
+_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+# Powers for texts of usual length; longer ones make their own.
+_USUAL = 2**16
+_UP, _DOWN = _powers(_USUAL), _powers(_USUAL, _INVERSE)
+
+
+def _hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each run of ``values``, a polynomial in their places in the run.
+
+    It is the difference of two running sums, moved back to the start of the run,
+    so the cost does not grow with the length of the runs.
+    """
+    n = len(values)
+    up, down = (_UP, _DOWN) if n <= _USUAL else (_powers(n), _powers(n, _INVERSE))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(values * up[:n], out=sums[1:])
+    return (sums[ends] - sums[starts]) * down[starts] * _BASE
 
 
 def word_hashes(text: str) -> np.ndarray:
     """A hash for each word, with A-Z in lower case; words end at ASCII white space."""
-    words = text.encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    starts = np.cumsum(lengths) - lengths
-    letters = _BYTES[np.frombuffer(b"".join(words), np.uint8)]
-    place = np.arange(len(letters)) - np.repeat(starts, lengths)
-    return mixed(np.add.reduceat(letters * _powers(int(lengths.max()))[place], starts))
+    letters = np.frombuffer(text.encode("utf-8", "surrogatepass").lower() + b" ", np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[letters], prepend=True))
+    return mixed(_hashes(_BYTES[letters], edges[::2], edges[1::2]))
 
 
 def shingle_hashes(text: str, size: int) -> np.ndarray:
@@ -43,8 +58,5 @@ def shingle_hashes(text: str, size: int) -> np.ndarray:
         size = len(words)
     if not size:
         return words
-    n = len(words) - size + 1
-    total = np.full(n, size, np.uint64)
-    for i, power in enumerate(_powers(size)):
-        total += words[i:i + n] * power
-    return mixed(total)
+    starts = np.arange(len(words) - size + 1)
+    return mixed(_hashes(words, starts, starts + size) + np.uint64(size))

@@ -7,16 +7,23 @@ from pyspark.sql import DataFrame
 from tillroll.session import new_folder
 
 TEXTS_AT_ONCE = 500
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return the written table.
 
     Later steps read the stored rows: a lost executor costs a re-read, and the
-    planner knows the table's true size when it picks a join.
+    planner knows the table's true size when it picks a join.  The write's shuffle
+    files go as soon as it is done, so that the disk holds those of one step.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = new_folder(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(CLEANUP)
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
