@@ -16,7 +16,7 @@ def _shuffle_files():
 
 
 def test_a_saved_table_frees_the_disk_of_its_shuffles(spark, scratch):
-    counts = spark.range(1000).groupBy("id").count()
+    counts = spark.range(1000).selectExpr("id % 7 AS key").groupBy("key").count()
     before = _shuffle_files()
     counts.write.parquet(f"{scratch}/plain")
     plain = _shuffle_files()
@@ -27,4 +27,4 @@ def test_a_saved_table_frees_the_disk_of_its_shuffles(spark, scratch):
             break
         time.sleep(0.2)
     assert not left
-    assert table.count() == counts.count() == 1000
+    assert table.count() == counts.count() == 7
