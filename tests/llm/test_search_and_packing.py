@@ -78,6 +78,16 @@ def test_ids_equal_those_of_the_tokenizer_libraries():
         assert ids.tolist() == model.encode(text)
 
 
+def test_a_word_is_encoded_once_whatever_stands_behind_it():
+    import sentencepiece
+
+    pieces = tokenizer_path("piece_bpe_32k.model")
+    own, text = PieceEncoder(pieces), "Orbel, Orbel. Orbel\nOrbel?! (Orbel) 12Orbel \u043eOrbel"
+    ids = own.encode([text])[0].tolist()
+    assert ids == sentencepiece.SentencePieceProcessor(model_file=pieces).encode(text)
+    assert [word for word in own._words if "Orbel" in word] == ["Orbel", "\u2581Orbel"]
+
+
 def test_pieces_restore_every_text(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([None, *ODD_TEXTS])],
                                  "doc_id long, text string")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,8 +22,6 @@ from tillroll.llm.byte_bpe import tokenizer_path
 from tillroll.llm.storage import whole_texts
 
 MARK = "▁"
-# No piece has a mark after another letter, so words begin at marks.
-_MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
 class PieceEncoder:
@@ -52,6 +50,7 @@ class PieceEncoder:
         # Lengths of the pieces that end in the same three letters, longest first.
         self._lengths = {end: sorted(found | ({2} if end[-2:] in self._ids else set()),
                                      reverse=True) for end, found in lengths.items()}
+        self._word = _word_pattern(self._ids)
         self._keep = keep
         self._fit: dict[tuple[str, str], bool] = {}
         self._parts: dict[str, tuple] = {}
@@ -59,7 +58,8 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; the text's start is marked like that of any word."""
-        split = [_MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        find = self._word.findall
+        split = [find(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         known = self._words
         if len(known) > self._keep:
             known.clear()
@@ -150,6 +150,25 @@ class PieceEncoder:
         return data.decode("utf-8", "replace")[1:]
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches the words of a marked text: runs that no piece reaches across.
+
+    No piece has a mark after another letter, so words begin at marks.  They also
+    end where letters follow that no piece joins, as at a full stop after a name,
+    so that a word is encoded once whatever stands behind it.
+    """
+    kinds: dict[str, set[str]] = {}  # letters that pieces join, directly or through others
+    for piece in pieces:
+        letters = set(piece) - {MARK}
+        if len(letters) > 1:
+            joined = letters.union(*(kinds[c] for c in letters if c in kinds))
+            kinds.update(dict.fromkeys(joined, joined))
+    distinct = {id(kind): "".join(map(re.escape, sorted(kind))) for kind in kinds.values()}
+    runs = [f"[{kind}]+" for kind in sorted(distinct.values(), key=len, reverse=True)]
+    return re.compile(f"{MARK}*(?:{'|'.join([*runs, f'[^{MARK}{"".join(distinct.values())}]+'])})"
+                      f"|{MARK}+")
+
+
 @lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceEncoder:
     """One encoder per process, so that tasks of a worker share what it knows."""
