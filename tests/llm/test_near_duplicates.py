@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from tillroll.llm.near_duplicates import keep_one_of_each, near_duplicates
+from tillroll.llm.near_duplicates import _compare, keep_one_of_each, near_duplicates
 from tillroll.llm.repeated_passages import repeated_passages, without_repeats
 
 SCHEMA = "doc_id long, text string"
@@ -126,3 +128,12 @@ def test_paragraphs_with_added_or_missing_words_are_found(spark):
     got = repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(3))
     assert sorted(map(tuple, got.collect())) == [
         (2, 7, 99, 1, 1), (3, 7, 97, 1, 1), (4, 7, 98, 1, 1), (5, 0, 99, 1, 1)]
+
+
+def test_one_call_compares_many_groups_each_by_itself():
+    sets = [np.arange(i, i + 10) for i in (0, 0, 0, 50, 51, 70)]
+    queries = pd.DataFrame({"group": [1, 1, 2, 3, 3, 3], "block": 0, "same": range(6),
+                            "shingles": sets})
+    members = pd.DataFrame({"of": [1, 1, 2, 3, 3, 3], "part": 0, "member": range(6), "set": sets})
+    links = _compare(queries, members, 80)
+    assert {tuple(sorted(link)) for link in links.to_numpy().tolist()} == {(0, 1), (3, 4)}

@@ -25,6 +25,7 @@ WORDS = 5
 PERCENT = 80
 GROUP_SIZE = 256
 QUERIES_AT_ONCE = 2000
+QUERIES_A_CALL = 500
 BANDS = 40
 ROWS = 4
 _FACTORS = np.random.default_rng(5).integers(2**62, 2**63, BANDS * ROWS, dtype=np.uint64) * \
@@ -119,20 +120,24 @@ def links_between(described: DataFrame, sets_of: Callable[[DataFrame], DataFrame
     matrix = owned.select("token", "group").distinct()
     queries = owned.withColumnRenamed("group", "own").join(matrix, "token").where(
         "own <= group").select("same", "group").distinct()
-    blocks = queries.groupBy("group").agg(
-        F.ceil(F.count("*") / QUERIES_AT_ONCE).alias("blocks"))
+    # Members ask their own group too, so one query alone is a set without others.
+    blocks = queries.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select(
+        "group", F.ceil(F.col("n") / QUERIES_AT_ONCE).alias("blocks"))
     queries = saved(queries.join(blocks, "group").withColumn(
         "block", F.pmod(F.xxhash64("same"), "blocks")), "queries")
     opened = queries.select("group", "block").distinct()
 
-    sets = saved(sets_of(groups), "sets")
+    sets = saved(sets_of(queries.select("same").distinct()), "sets")
     first = [c for c in sets.columns if c == "first"]
     member_first = [F.col(c).alias("member_first") for c in first]
     members = sets.join(groups, "same").join(opened, "group").select(
         F.col("group").alias("of"), F.col("block").alias("part"), F.col("same").alias("member"),
         F.col("shingles").alias("set"), *member_first)
     asked = sets.join(queries, "same").select("group", "block", "same", "shingles", *first)
-    return asked.groupBy("group", "block").cogroup(members.groupBy("of", "part")).applyInPandas(
+    # Most groups are small, and a call for each would take longer than comparing its sets.
+    calls = queries.count() // QUERIES_A_CALL + 1
+    return asked.groupBy(F.pmod(F.xxhash64("group", "block"), F.lit(calls))).cogroup(
+        members.groupBy(F.pmod(F.xxhash64("of", "part"), F.lit(calls)))).applyInPandas(
         lambda a, b: _compare(a, b, percent), "a long, b long"), sets
 
 
@@ -154,47 +159,60 @@ def _sets(docs: DataFrame, described: DataFrame, groups: DataFrame, words: int)
 
 
 def _compare(queries: pd.DataFrame, members: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links between queries and members, without those that close a circle.
+    """Links between the queries and the members of each group."""
+    links: list[tuple[int, int]] = []
+    asked = [queries[c].to_numpy() for c in ("same", "shingles", "first") if c in queries]
+    owned = [members[c].to_numpy() for c in ("member", "set", "member_first") if c in members]
+    inside = members.groupby(["of", "part"]).indices
+    for group, rows in queries.groupby(["group", "block"]).indices.items():
+        if group in inside:
+            links += _links([c[rows] for c in asked], [c[inside[group]] for c in owned], percent)
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _links(queries: list[np.ndarray], members: list[np.ndarray],
+           percent: int) -> list[tuple[int, int]]:
+    """Links between queries and members (id, set), without those that close a circle.
 
     If it is given where they stand first, the link of each with the first of its partners stays.
     """
     links: list[tuple[int, int]] = []
-    if len(queries) and len(members):
-        owner = np.repeat(np.arange(len(members)), members["set"].map(len))
-        union = np.concatenate(members["set"].to_list())
-        order = np.argsort(union, kind="stable")
-        union, owner = union[order], owner[order]
-        member_sizes = members["set"].map(len).to_numpy()
-        ids = members["member"].to_numpy()
-        firsts = members["member_first"].to_numpy() if "member_first" in members else None
-        before = np.full(len(ids), np.iinfo(np.int64).max)
-        partner = ids.copy()
-        root: dict[int, int] = {}
-
-        def top(node: int) -> int:
-            while (up := root.get(node, node)) != node:
-                root[node] = root.get(up, up)
-                node = up
-            return node
-
-        for same, shingles, first in zip(queries["same"], queries["shingles"],
-                                         queries.get("first", queries["same"])):
-            low, high = np.searchsorted(union, shingles), np.searchsorted(union, shingles, "right")
-            counts = high - low
-            places = np.repeat(high - np.cumsum(counts), counts) + np.arange(counts.sum())
-            common = np.bincount(owner[places], minlength=len(ids))
-            linked = 100 * common >= percent * (len(shingles) + member_sizes - common)
-            for other in ids[linked]:
-                a, b = top(same), top(other)
-                if a != b:
-                    root[a] = b
-                    links.append((same, other))
-            if firsts is not None and (linked := linked & (ids != same)).any():
-                links.append((same, ids[linked][firsts[linked].argmin()]))
-                earlier = linked & (first < before)
-                before[earlier], partner[earlier] = first, same
-        links += [(a, b) for a, b in zip(ids, partner) if a != b]
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    ids, sets = members[:2]
+    firsts = members[2] if len(members) > 2 else None
+    sizes = np.array([len(s) for s in sets])
+    union = np.concatenate(sets)
+    order = np.argsort(union, kind="stable")
+    union, owner = union[order], np.repeat(np.arange(len(ids)), sizes)[order]
+    starts = np.flatnonzero(np.r_[True, union[1:] != union[:-1]])
+    distinct, times = union[starts], np.diff(np.r_[starts, len(union)])
+    before = np.full(len(ids), np.iinfo(np.int64).max)
+    partner = ids.copy()
+    root: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (up := root.get(node, node)) != node:
+            root[node] = root.get(up, up)
+            node = up
+        return node
+
+    for same, shingles, first in zip(*queries[:2], queries[-1]):
+        at = np.minimum(np.searchsorted(distinct, shingles), len(distinct) - 1)
+        at = at[distinct[at] == shingles]
+        counts = times[at]
+        places = np.repeat(starts[at] + counts - np.cumsum(counts), counts) + np.arange(
+            counts.sum())
+        common = np.bincount(owner[places], minlength=len(ids))
+        linked = 100 * common >= percent * (len(shingles) + sizes - common)
+        for other in ids[linked]:
+            a, b = top(same), top(other)
+            if a != b:
+                root[a] = b
+                links.append((same, other))
+        if firsts is not None and (linked := linked & (ids != same)).any():
+            links.append((same, ids[linked][firsts[linked].argmin()]))
+            earlier = linked & (first < before)
+            before[earlier], partner[earlier] = first, same
+    return links + [(a, b) for a, b in zip(ids, partner) if a != b]
 
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
