@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tillroll.llm import repeated_passages as passages
 from tillroll.llm.near_duplicates import _compare, keep_one_of_each, near_duplicates
 from tillroll.llm.repeated_passages import repeated_passages, without_repeats
 
@@ -130,6 +131,47 @@ def test_paragraphs_with_added_or_missing_words_are_found(spark):
         (2, 7, 99, 1, 1), (3, 7, 97, 1, 1), (4, 7, 98, 1, 1), (5, 0, 99, 1, 1)]
 
 
+def test_verbatim_passages_match_brute_force(spark):
+    draw = random.Random(6)
+
+    def words(n):
+        return [f"{draw.choice('bcdfg')}{draw.randint(0, 999999)}" for _ in range(n)]
+
+    known = [words(draw.randint(60, 200)) for _ in range(12)]
+    texts = []
+    for _ in range(80):
+        text = words(5)
+        for passage in draw.sample(known, 3):
+            start = draw.randint(0, len(passage) - 40)
+            text += passage[start:start + draw.randint(40, 200)] + words(draw.randint(3, 30))
+        texts.append(text)
+    expected, seen = set(), set()
+    for i, text in enumerate(texts):
+        runs = [tuple(text[at:at + 50]) for at in range(len(text) - 49)]
+        expected |= {(i, at + k) for at, run in enumerate(runs) if run in seen for k in range(50)}
+        seen.update(runs)
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    got = repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert {(r.doc_id, r.start_word + k) for r in got for k in range(r.n_words)} == expected
+
+
+def test_runs_of_words_in_many_copies_are_looked_up_once(spark, monkeypatch):
+    draw = random.Random(7)
+
+    def words(n):
+        return [f"{draw.choice('bcdfg')}{draw.randint(0, 999999)}" for _ in range(n)]
+
+    tables, save = {}, passages.saved
+    monkeypatch.setattr(passages, "saved",
+                        lambda df, name: tables.setdefault(name, save(df, name)))
+    passage = words(300)
+    rows = [(i, " ".join(words(90) + passage + words(90))) for i in range(20)]
+    got = repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    assert sorted(map(tuple, got.collect())) == [(i, 90, 300, 0, 0) for i in range(1, 20)]
+    # The passage has 251 runs of 50 words.
+    assert 0 < tables["runs"].count() < 251
+
+
 def test_one_call_compares_many_groups_each_by_itself():
     sets = [np.arange(i, i + 10) for i in (0, 0, 0, 50, 51, 70)]
     queries = pd.DataFrame({"group": [1, 1, 2, 3, 3, 3], "block": 0, "same": range(6),

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.near_duplicates import links_between
-from tillroll.llm.shingles import mixed, shingle_hashes, word_hashes
+from tillroll.llm.shingles import (joint_hashes, mixed, run_hashes, shingle_hashes,
+                                   word_hashes)
 from tillroll.llm.storage import saved, whole_texts
 
 LEAST_WORDS = 50
@@ -34,6 +35,7 @@ SHINGLE = 5
 STRETCH = 24
 SIMILAR = 0.8
 REGIONS = 200
+CHUNK = 32
 BANDS = 24
 ROWS = 3
 _FACTORS = np.random.default_rng(7).integers(2**62, 2**63, BANDS * ROWS, dtype=np.uint64) * \
@@ -62,7 +64,8 @@ every passage is never listed.  All verbatim passages are found, and so are
         F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
         "first.doc_id < last").select("hash", F.col("first.doc_id").alias("source_id"),
                                       F.col("first.at").alias("source_at"))
-    beside = saved(stretches.join(first, "hash").where("doc_id > source_id").groupBy(
+    shared = saved(stretches.join(first, "hash"), "shared")
+    beside = saved(shared.where("doc_id > source_id").groupBy(
         "doc_id", "source_id", (F.col("at") - F.col("source_at")).alias("shift")).agg(
         (F.min("at") - STRETCH).alias("low"), (F.max("at") + SHINGLE + STRETCH).alias("high")),
         "beside")
@@ -73,7 +76,7 @@ every passage is never listed.  All verbatim passages are found, and so are
     same = saved(here.join(there, pair).mapInPandas(
         lambda batches: _compare(batches, least_words),
         "doc_id long, source_id long, start_word int, end_word int"), "same").unionByName(
-        saved(_verbatim(rows, stretches.join(first, "hash"), least_words), "verbatim"))
+        saved(_verbatim(rows, shared, least_words), "verbatim"))
     paragraphs, links = _similar_paragraphs(rows, least_words)
     same = same.unionByName(paragraphs)
     clusters = connected_components(same.select(
@@ -110,6 +113,13 @@ def _merged(spans: str):
     return merge(spans)
 
 
+def _distinct(ordered: np.ndarray) -> np.ndarray:
+    """The values of an ascending array, each once."""
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return ordered[new]
+
+
 def _smallest(shingles: np.ndarray) -> np.ndarray:
     """The place of the first smallest hash in every stretch of STRETCH shingles."""
     at, width = np.arange(len(shingles)), 1
@@ -129,7 +139,7 @@ def _smallest_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             shingles = shingle_hashes(text, SHINGLE)
             if len(shingles) < STRETCH:
                 continue
-            at = np.unique(_smallest(shingles))
+            at = _distinct(_smallest(shingles))
             # In a run of one repeated word the same hash would be listed at every place.
             new = np.r_[True, (shingles[at[1:]] != shingles[at[:-1]]) | (np.diff(at) >= STRETCH)]
             at = at[new]
@@ -146,41 +156,64 @@ def _verbatim(rows: DataFrame, shared: DataFrame, least_words: int) -> DataFrame
 
     ``shared`` has the stretch hashes (doc_id, hash) that other documents have
     too.  A run of words with any other stretch stands in one document only.
+    Runs that follow each other are kept in chunks that end where the text says
+    so, so copies have the same chunks, and the runs of each are looked up once.
     """
     stretches = max(0, least_words - SHINGLE - STRETCH + 2)
 
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, hashes, places = [], [], []
+            found = []
             for doc_id, text, known in zip(batch["doc_id"], batch["text"], batch["known"]):
-                shingles = shingle_hashes(text, SHINGLE)
+                words = word_hashes(text)
+                shingles = run_hashes(words, SHINGLE)
                 if len(shingles) < max(STRETCH, least_words - SHINGLE + 1):
                     continue
-                smallest = shingles[_smallest(shingles)]
-                count = np.cumsum(np.r_[0, np.isin(smallest.view(np.int64), known)])
+                smallest = _smallest(shingles)
+                places = _distinct(smallest)
+                is_known = np.isin(shingles[places].view(np.int64), known)
+                count = np.cumsum(np.r_[0, is_known[np.searchsorted(places, smallest)]])
                 at = np.flatnonzero(count[stretches:] - count[:len(count) - stretches] == stretches)
-                if len(at):
-                    whole = shingle_hashes(text, least_words)
-                    at = at[at < len(whole)]
-                    ids.append(np.full(len(at), doc_id))
-                    hashes.append(whole[at].view(np.int64))
-                    places.append(at.astype(np.int32))
-            if ids:
-                yield pd.DataFrame({"doc_id": np.concatenate(ids), "hash": np.concatenate(hashes),
-                                    "at": np.concatenate(places)})
+                at = at[at <= len(words) - least_words]
+                if not len(at):
+                    continue
+                runs = run_hashes(words, least_words)[at]
+                starts = np.flatnonzero(np.r_[
+                    True, (np.diff(at) > 1) | (runs[1:] % np.uint64(CHUNK) == 0)])
+                ends = np.r_[starts[1:], len(at)]
+                found += zip([doc_id] * len(starts), joint_hashes(runs, starts, ends).view(np.int64),
+                             at[starts], np.split(runs.view(np.int64), starts[1:]))
+            if found:
+                yield pd.DataFrame(found, columns=["doc_id", "chunk", "at", "runs"])
+
+    def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for doc_id, source_id, places in zip(*(batch[c] for c in batch)):
+                # Runs that begin at one word after another are one passage.
+                ends = np.flatnonzero(np.r_[np.diff(places) > 1, True])
+                found += [(doc_id, source_id, places[i], places[j] + least_words)
+                          for i, j in zip(np.r_[0, ends[:-1] + 1], ends)]
+            yield pd.DataFrame(found, columns=["doc_id", "source_id", "start_word", "end_word"])
 
     known = shared.groupBy("doc_id").agg(F.collect_set("hash").alias("known"))
     found = saved(rows.join(known, "doc_id").select("doc_id", "text", "known").mapInPandas(
-        runs, "doc_id long, hash long, at int"), "runs")
-    earliest = saved(found.groupBy("hash").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where(
+        chunks, "doc_id long, chunk long, at int, runs array<long>"), "chunks")
+    runs = saved(found.groupBy("chunk").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+        F.first("runs").alias("runs")), "runs").select(
+        "chunk", "first", "last", F.posexplode("runs").alias("nth", "hash"))
+    # Stored, so that Spark can split the join where one run stands in very many chunks.
+    earliest = saved(runs.groupBy("hash").agg(
+        F.min("first").alias("source_id"), F.max("last").alias("last")).where(
         "source_id < last").select("hash", "source_id"), "earliest")
-    # Runs that begin at one word after another are one passage.
-    nth = F.dense_rank().over(Window.partitionBy("doc_id", "source_id").orderBy("at"))
-    return found.join(earliest, "hash").where("doc_id > source_id").withColumn(
-        "passage", F.col("at") - nth).groupBy("doc_id", "source_id", "passage").agg(
-        F.min("at").alias("start_word"), (F.max("at") + least_words).alias("end_word")).drop(
-        "passage")
+    sources = saved(runs.select("chunk", "nth", "hash").join(earliest, "hash").groupBy(
+        "chunk", "source_id").agg(F.collect_list("nth").alias("places")), "sources")
+    return found.select("doc_id", "chunk", "at").join(sources, "chunk").where(
+        "doc_id > source_id").groupBy("doc_id", "source_id").agg(F.array_sort(F.flatten(
+            F.collect_set(F.transform("places", lambda nth: nth + F.col("at"))))).alias(
+            "places")).mapInPandas(
+        spans, "doc_id long, source_id long, start_word int, end_word int")
 
 
 def _similar_paragraphs(rows: DataFrame, least_words: int) -> tuple[DataFrame, DataFrame]:
@@ -273,13 +306,14 @@ def _paragraphs(text: str, least_words: int) -> list[tuple[int, int, int, np.nda
                 places.append((start, at))
             start, short = at, True
         at += n
-    shingles = shingle_hashes(text, SHINGLE) if places else None
-    found = []
-    for start, end in places:
-        own = np.unique(shingles[start:max(start, end - SHINGLE) + 1])
-        same = int(mixed(mixed(own).sum(keepdims=True)).view(np.int64)[0])
-        found.append((start, end, same, own))
-    return found
+    if not places:
+        return []
+    shingles = shingle_hashes(text, SHINGLE)
+    sets = [_distinct(np.sort(shingles[start:max(start, end - SHINGLE) + 1]))
+            for start, end in places]
+    sums = np.add.reduceat(mixed(np.concatenate(sets)), np.cumsum([0, *map(len, sets[:-1])]))
+    return [(*place, same, own) for place, same, own in zip(
+        places, mixed(sums).view(np.int64).tolist(), sets)]
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -343,19 +377,29 @@ def _alike(a: np.ndarray, b: np.ndarray, least_words: int) -> list[tuple[int, in
     edges = np.flatnonzero(np.diff(np.r_[False, a == b, False]))
     runs = [(i, j) for i, j in zip(edges[::2], edges[1::2]) if j - i >= SHINGLE]
     spans: list[tuple[int, int]] = []
+    shingles: list[list[bytes]] = []
+    sets: list[set[bytes]] = []
+    done = 0
     for i, j in runs:
-        if spans and i - spans[-1][1] <= 2 and _similarity(a, b, spans[-1][0], j) >= SIMILAR:
-            spans[-1] = (spans[-1][0], j)
-        else:
-            spans.append((i, j))
+        if spans and i - spans[-1][1] <= 2:
+            # The sets of a passage grow with it, so each word is added once.
+            shingles = shingles or [_shingles(a), _shingles(b)]
+            for own, listed in zip(sets, shingles):
+                own.update(listed[done:j - SHINGLE + 1])
+                sets[2].update(listed[done:j - SHINGLE + 1])
+            done = j - SHINGLE + 1
+            if (len(sets[0]) + len(sets[1]) - len(sets[2])) / len(sets[2]) >= SIMILAR:
+                spans[-1] = (spans[-1][0], j)
+                continue
+        spans.append((i, j))
+        sets, done = [set(), set(), set()], i
     return [(i, j) for i, j in spans if j - i >= least_words]
 
 
-def _similarity(a: np.ndarray, b: np.ndarray, start: int, end: int) -> float:
-    """Jaccard similarity of the shingles between two places."""
-    sets = [set(map(bytes, np.lib.stride_tricks.sliding_window_view(
-        np.ascontiguousarray(x[start:end]), SHINGLE))) for x in (a, b)]
-    return len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+def _shingles(words: np.ndarray) -> list[bytes]:
+    """The bytes of every run of SHINGLE words."""
+    size, data = SHINGLE * words.itemsize, words.tobytes()
+    return [data[at:at + size] for at in range(0, len(data) - size + 1, words.itemsize)]
 
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:

@@ -21,13 +21,14 @@ def _powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
 
 
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+_SPACE = bytes(byte in b"\t\n\v\f\r " for byte in range(256))
 # Powers for texts of usual length; longer ones make their own.
 _USUAL = 2**16
 _UP, _DOWN = _powers(_USUAL), _powers(_USUAL, _INVERSE)
 
 
-def _hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashes(values: np.ndarray, starts: np.ndarray | slice,
+            ends: np.ndarray | slice) -> np.ndarray:
     """The hash of each run of ``values``, a polynomial in their places in the run.
 
     It is the difference of two running sums, moved back to the start of the run,
@@ -36,15 +37,18 @@ def _hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     n = len(values)
     up, down = (_UP, _DOWN) if n <= _USUAL else (_powers(n), _powers(n, _INVERSE))
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values * up[:n], out=sums[1:])
+    np.add.accumulate(values * up[:n], out=sums[1:])
     return (sums[ends] - sums[starts]) * down[starts] * _BASE
 
 
 def word_hashes(text: str) -> np.ndarray:
     """A hash for each word, with A-Z in lower case; words end at ASCII white space."""
-    letters = np.frombuffer(text.encode("utf-8", "surrogatepass").lower() + b" ", np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[letters], prepend=True))
-    return mixed(_hashes(_BYTES[letters], edges[::2], edges[1::2]))
+    letters = b" " + text.encode("utf-8", "surrogatepass").lower() + b" "
+    space = np.frombuffer(letters.translate(_SPACE), np.bool_)
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    # A byte is always in range, so there is nothing to check or clip.
+    values = _BYTES.take(np.frombuffer(letters, np.uint8, offset=1), mode="clip")
+    return mixed(_hashes(values, edges[::2], edges[1::2]))
 
 
 def shingle_hashes(text: str, size: int) -> np.ndarray:
@@ -53,10 +57,18 @@ def shingle_hashes(text: str, size: int) -> np.ndarray:
     A text with fewer words has one shingle, of all its words, and a text
     without words has none.
     """
-    words = word_hashes(text)
-    if len(words) <= size:
-        size = len(words)
+    return run_hashes(word_hashes(text), size)
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """``shingle_hashes`` of a text whose word hashes are known."""
+    size = min(size, len(words))
     if not size:
         return words
-    starts = np.arange(len(words) - size + 1)
-    return mixed(_hashes(words, starts, starts + size) + np.uint64(size))
+    n = len(words) - size + 1
+    return mixed(_hashes(words, slice(n), slice(size, size + n)) + np.uint64(size))
+
+
+def joint_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each range of ``values``, by their order and number."""
+    return mixed(_hashes(values, starts, ends) + (ends - starts).astype(np.uint64))
